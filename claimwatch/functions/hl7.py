@@ -114,7 +114,7 @@ def strip_delimiters(value: Column) -> Column:
 
 def hl7_timestamp(ts: Column) -> Column:
     """Timestamp as HL7 ``yyyyMMddHHmmss`` in UTC, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), "yyyyMMddHHmmss")
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyyyMMddHHmmss")
 
 
 def fill_template(template: str, msg_id: Column, ts: Column, patient: Column,

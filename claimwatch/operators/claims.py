@@ -5,9 +5,9 @@ non-null amounts. The mean is the exact decimal average, so a table of equal amo
 flags nothing (a double average can land just below the common value and flag all).
 Outliers count towards their own threshold, and repeated rows count each time.
 
-Plan shape: one partial+final hash aggregate over the amount column gives a one-row
-threshold, which is broadcast to a nested-loop filter over the claims scan; only the
-flagged rows are sorted. Nothing is collected to the driver.
+Plan shape: a partial+final hash aggregate over the amount column alone gives the
+threshold as a scalar subquery; the claims scan filters against it, and only the
+flagged rows are sorted. Nothing is collected to the driver and nothing is joined.
 """
 
 from __future__ import annotations
@@ -72,14 +72,12 @@ def above_threshold(claims: DataFrame, threshold: DataFrame | float) -> DataFram
     """Rows whose amount is strictly above the threshold; null amounts are dropped.
 
     ``threshold`` is a number or a one-row DataFrame with a ``threshold`` column. A
-    one-row frame is broadcast, so the filter runs where the claims are read.
+    frame becomes a scalar subquery: it is computed once, before the claims scan,
+    and the filter runs as the claims are read.
     """
-    if isinstance(threshold, DataFrame):
-        limit = F.broadcast(threshold.select(F.col("threshold").alias("_threshold")))
-        return (claims.crossJoin(limit)
-                .where(F.col("amount") > F.col("_threshold"))
-                .drop("_threshold"))
-    return claims.where(F.col("amount") > F.lit(threshold))
+    limit = threshold.select("threshold").scalar() if isinstance(threshold, DataFrame) \
+        else F.lit(threshold)
+    return claims.where(F.col("amount") > limit)
 
 
 def order_by_amount(claims: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from claimwatch.sources.tables import read_table
 # Default bound for the fixed-threshold filter, and the snapshot time of the
 # as-of report: the first quarter of 2026, UTC.
 DEFAULT_THRESHOLD = 1000.0
-DEFAULT_CUTOFF = "2026-03-31 23:59:59"
+DEFAULT_CUTOFF = "2026-03-31T23:59:59Z"
 
 
 def _claims(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ ORDER BY amount DESC, id ASC NULLS LAST
 """
 
 SUSPICIOUS_CLAIMS_AS_OF_SQL = f"""
-WITH s AS (SELECT * FROM claims WHERE created_at <= TIMESTAMPTZ '{DEFAULT_CUTOFF}+00'),
+WITH s AS (SELECT * FROM claims WHERE created_at <= TIMESTAMPTZ '{DEFAULT_CUTOFF}'),
      t AS (SELECT avg(amount)::DOUBLE + stddev_pop(amount) AS threshold FROM s)
 SELECT id, patient_id, format('{{:,.2f}}', amount) AS amt, 'true' AS flagged
 FROM s, t WHERE amount > t.threshold

@@ -2,11 +2,14 @@
 
 Jobs that must write intermediate tables or streaming checkpoints put them under the
 shared folder that the cluster names in ``spark.checkpoint.dir``. The folder is read
-from the session; nothing here falls back to a machine-local temporary folder.
+from the session. Only a local-mode session, whose executors all share the driver's
+disk, gets a fresh temporary folder when none is named; on a cluster the setting is
+required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,6 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="claimwatch-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write intermediate tables or "
