@@ -61,7 +61,9 @@ def _hash_sql(salt: str, key: str) -> str:
     return f"('0x' || substr(md5('{salt}:' || {key}::VARCHAR), 1, 8))::BIGINT"
 
 
-def _pairs_sql(rows: str, id_col: str, ts_col: str, id_name: str) -> str:
+def pairs_sql(rows: str, id_col: str, ts_col: str, id_name: str, tie: str | None = None) -> str:
+    """All qualifying pairs of ``rows`` (patient_id, drug_group, drug, id, time)."""
+    tie = tie or f"a.{id_col} < b.{id_col}"
     return f"""
 SELECT a.patient_id, a.drug_group, a.{id_col} AS first_{id_name}, a.drug AS first_drug,
        b.{id_col} AS second_{id_name}, b.drug AS second_drug,
@@ -69,7 +71,7 @@ SELECT a.patient_id, a.drug_group, a.{id_col} AS first_{id_name}, a.drug AS firs
 FROM {rows} a JOIN {rows} b
   ON a.patient_id = b.patient_id AND a.drug_group = b.drug_group AND a.drug <> b.drug
  AND b.{ts_col} >= a.{ts_col} AND b.{ts_col} <= a.{ts_col} + INTERVAL 1 HOUR
- AND (b.{ts_col} > a.{ts_col} OR a.{id_col} < b.{id_col})
+ AND (b.{ts_col} > a.{ts_col} OR {tie})
 """
 
 
@@ -79,14 +81,14 @@ WITH parsed AS ({_PARSED_SQL}),
      r AS (SELECT p.msg_id, p.event_ts, p.patient_id, p.drug, acc.drug_group
            FROM parsed p JOIN acc ON p.drug = acc.drug
            WHERE p.error IS NULL AND p.event_ts IS NOT NULL)
-{_pairs_sql('r', 'msg_id', 'event_ts', 'msg_id')}
+{pairs_sql('r', 'msg_id', 'event_ts', 'msg_id')}
 """
 
 DUPLICATE_ORDERS_SQL = f"""
 WITH o AS (SELECT DISTINCT order_id, ordered_at, patient_id, drug FROM rx_orders),
      acc AS ({ACCEPTED_SYNONYMS_SQL}),
      r AS (SELECT o.*, acc.drug_group FROM o JOIN acc ON o.drug = acc.drug)
-{_pairs_sql('r', 'order_id', 'ordered_at', 'order_id')}
+{pairs_sql('r', 'order_id', 'ordered_at', 'order_id')}
 """
 
 MARKED_CLAIMS_SQL = f"""

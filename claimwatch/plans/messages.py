@@ -133,13 +133,14 @@ _DRUG_SQL = ("nullif(regexp_extract(split_part(split_part(rxe.seg, '|', 3), '^',
              "'^[A-Za-z]+'), '')")
 _BRAND_SQL = r"nullif(regexp_extract(split_part(rxe.seg, '|', 3), '\(([A-Za-z]+)\)', 1), '')"
 
-_PARSED_SQL = f"""
-WITH m AS (SELECT DISTINCT msg_id, event_ts, value FROM hl7_archive),
+def parsed_sql(messages_sql: str) -> str:
+    """Parsed prescriptions over ``messages_sql`` (msg_id, value and any other columns)."""
+    return f"""
+WITH m AS ({messages_sql}),
 {segments_sql('m')},
 pid AS ({_first_segment_sql('PID')}),
 rxe AS ({_first_segment_sql('RXE')}),
-p AS (SELECT m.msg_id, m.event_ts, m.value, {_PATIENT_SQL} AS patient_id,
-             {_DRUG_SQL} AS drug, {_BRAND_SQL} AS brand
+p AS (SELECT m.*, {_PATIENT_SQL} AS patient_id, {_DRUG_SQL} AS drug, {_BRAND_SQL} AS brand
       FROM m LEFT JOIN pid USING (msg_id) LEFT JOIN rxe USING (msg_id))
 SELECT *, CASE WHEN value IS NULL OR regexp_full_match(value, '\\s*') THEN 'empty_message'
                WHEN patient_id IS NULL THEN 'missing_patient_id'
@@ -147,6 +148,17 @@ SELECT *, CASE WHEN value IS NULL OR regexp_full_match(value, '\\s*') THEN 'empt
 FROM p
 """
 
+
+_PARSED_SQL = parsed_sql("SELECT DISTINCT msg_id, event_ts, value FROM hl7_archive")
+
+# Topic records with the payload decoded, one row per record, and the record's text id.
+TOPIC_MESSAGES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp" AS event_ts,
+       CASE WHEN value IS NOT NULL AND try(decode(value)) IS NOT NULL THEN decode(value) END AS value,
+       topic || ':' || "partition"::VARCHAR || ':' || "offset"::VARCHAR AS msg_id
+FROM hl7_topic
+"""
+
 TOPIC_MESSAGE_VALUES_SQL = """
 SELECT DISTINCT topic, "partition", "offset", "timestamp" AS event_ts,
        CASE WHEN value IS NOT NULL AND try(decode(value)) IS NOT NULL THEN decode(value) END AS value

@@ -10,6 +10,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source_path(base_dir: str, name: str) -> str:
+    """A table's path as a glob, so a stream can read a single-file table as well as a
+    folder of files (a plain file path is rejected as the stream's base path)."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
@@ -20,4 +26,4 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, schema: StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(stream_source_path(base_dir, name))
