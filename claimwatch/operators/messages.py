@@ -119,16 +119,23 @@ def stripped_messages(messages: DataFrame) -> DataFrame:
         "msg_id", hl7.strip_delimiters(F.col("value")).alias("value")))
 
 
+def render_orders(orders: DataFrame, template: str) -> DataFrame:
+    """Rendered orders with their patient key: msg_id, event_ts, patient_key, value."""
+    once = one_per_message(orders.where(F.col("drug").isNotNull()), ("order_id",))
+    key = patient_key(F.col("patient_id"))
+    return once.select(
+        F.col("order_id").alias("msg_id"), F.col("ordered_at").alias("event_ts"),
+        key.alias("patient_key"),
+        hl7.fill_template(template, F.col("order_id"), F.col("ordered_at"), key,
+                          F.col("drug")).alias("value"))
+
+
 def render_messages(orders: DataFrame, template: str) -> DataFrame:
     """Pharmacy orders as HL7 text: msg_id = order_id, event_ts = ordered_at, value.
 
     Orders sharing an order_id are one order; orders without a drug are skipped.
     """
-    once = one_per_message(orders.where(F.col("drug").isNotNull()), ("order_id",))
-    return once.select(
-        F.col("order_id").alias("msg_id"), F.col("ordered_at").alias("event_ts"),
-        hl7.fill_template(template, F.col("order_id"), F.col("ordered_at"),
-                          patient_key(F.col("patient_id")), F.col("drug")).alias("value"))
+    return render_orders(orders, template).drop("patient_key")
 
 
 def with_alias(messages: DataFrame, synonyms: DataFrame, seed: str = "42") -> DataFrame:
