@@ -4,7 +4,10 @@ The parsed stream is joined with itself on ``(patient, group, time bucket)`` wit
 the time-range condition ``a.ts <= b.ts <= a.ts + within``. Both sides carry a
 watermark ``lateness`` behind the largest event time seen, so Spark drops join state
 older than about ``within + lateness``. Copies of one record are merged within the
-watermark first. Each pair is appended once; the file sink's commit log makes that
+watermark first. A record is dropped as late once its time is more than ``lateness``
+behind the watermark fixed by the batch before the previous one (Spark's rule for
+chained stateful operators), so a pair is lost only when a record is at least that
+late; read in one micro-batch, the result equals the batch pairs. Each pair is appended once; the file sink's commit log makes that
 hold across restarts.
 """
 
