@@ -73,15 +73,21 @@ def with_drug(messages: DataFrame) -> DataFrame:
 
 
 def parsed(messages: DataFrame) -> DataFrame:
-    """Per-row parse, keeping every input column: patient_id, drug, brand, error."""
+    """Per-row parse, keeping every input column: patient_id, drug, brand, error.
+
+    The parsed fields leave through a one-row generator. Catalyst cannot push a
+    filter on generator output below the generator, so a later ``error`` or
+    ``drug`` filter reads the parsed value instead of parsing the message again.
+    """
     segs = F.col("_segments")
-    out = (_with_segments(messages)
-           .withColumn("patient_id", hl7.patient_id(segs))
-           .withColumn("drug", hl7.drug(segs))
-           .withColumn("brand", hl7.brand(segs))
-           .drop("_segments"))
-    return out.withColumn("error", hl7.parse_error(F.col("value"), F.col("patient_id"),
-                                                   F.col("drug")))
+    fields = _with_segments(messages).select(
+        *messages.columns, hl7.patient_id(segs).alias("_patient"),
+        hl7.drug(segs).alias("_drug"), hl7.brand(segs).alias("_brand"))
+    record = F.struct(
+        F.col("_patient").alias("patient_id"), F.col("_drug").alias("drug"),
+        F.col("_brand").alias("brand"),
+        hl7.parse_error(F.col("value"), F.col("_patient"), F.col("_drug")).alias("error"))
+    return fields.select(*messages.columns, F.inline(F.array(record)))
 
 
 PRESCRIPTION_COLUMNS = ("msg_id", "event_ts", "patient_id", "drug", "brand", "error")
