@@ -95,7 +95,6 @@ def duplicate_prescriptions(prescriptions: DataFrame, synonyms: DataFrame,
 
 def duplicate_orders(orders: DataFrame, synonyms: DataFrame, within="1 hour") -> DataFrame:
     """Pairs among pharmacy orders; repeated rows of one order_id count once."""
-    once = orders.select("order_id", "ordered_at", "patient_id", "drug").dropDuplicates(
-        ["order_id"])
+    once = orders.select("order_id", "ordered_at", "patient_id", "drug").distinct()
     return duplicate_pairs(once, synonyms, id_col="order_id", ts_col="ordered_at",
                            within=within, id_name="order_id")

@@ -21,7 +21,7 @@ from claimwatch.schemas import AMOUNT
 def feed_claims(orders: DataFrame, factor: int = 32, one_in: int = 512,
                 seed: str = "42") -> DataFrame:
     """One claim per order: id, patient_id, amount (to 2 decimals), injected."""
-    once = orders.select("order_id", "patient_id", "amount").dropDuplicates(["order_id"])
+    once = orders.select("order_id", "patient_id", "amount").distinct()
     injected = is_marked(F.col("order_id"), one_in, seed)
     amount = F.col("amount").cast(AMOUNT)
     return once.select(F.col("order_id").alias("id"), "patient_id",

@@ -20,8 +20,14 @@ RECORD_ID = ("topic", "partition", "offset")
 
 
 def one_per_message(df: DataFrame, key=("msg_id",)) -> DataFrame:
-    """Merge rows that repeat an identity (they are copies)."""
-    return df.dropDuplicates(list(key))
+    """Merge rows that repeat an identity ``key``.
+
+    Such rows are whole copies (a redelivered record, a file loaded twice), so they
+    are merged as whole rows: a hash aggregate with partial merging before the
+    shuffle, where keeping one row per key would need a sort-based aggregate for
+    text columns. Select only the columns needed before calling.
+    """
+    return df.distinct()
 
 
 def message_values(records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def drug_alternatives_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_synonyms_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order (repeats merged) with its drug's group and synonym set."""
     orders = (read_table(spark, base_dir, "rx_orders").select("order_id", "drug")
-              .dropDuplicates(["order_id"]))
+              .distinct())
     return ops.with_synonyms(orders, _synonyms(spark, base_dir)).select(
         "order_id", "drug", "drug_group", "synonyms")
 

@@ -36,7 +36,7 @@ def orders_as_claims(orders: DataFrame) -> DataFrame:
     """One claim per distinct order: id = order_id, patient_id, amount to 2 decimals."""
     return orders.select(F.col("order_id").alias("id"), "patient_id",
                          F.col("amount").cast(AMOUNT).alias("amount")
-                         ).dropDuplicates(["id"])
+                         ).distinct()
 
 
 def write_claims_jdbc(claims: DataFrame, url: str, table: str, props: Mapping[str, str],

@@ -30,12 +30,13 @@ def append_new_records(batch: DataFrame, batch_id: int, path: str,
                        key: Sequence[str], order_col: str | None = None) -> None:
     """Append the batch's records whose ``key`` is not yet in the table at ``path``.
 
-    Repeats within the batch are merged, and records already written by an earlier
-    batch are dropped with an anti join that reads only the key columns. When
+    Repeats of a record are whole copies; those within the batch are merged, and
+    records already written by an earlier batch are dropped with an anti join that
+    reads only the key columns. When
     ``order_col`` (a per-key increasing position such as a topic offset) is given,
     earlier rows below the batch's smallest position are skipped at the scan.
     """
-    fresh = batch.dropDuplicates(list(key))
+    fresh = batch.distinct()
     earlier = _earlier_batches(batch, path, batch_id)
     if earlier is not None:
         seen = earlier.select(*key)
