@@ -16,33 +16,33 @@ from pyspark.sql import functions as F
 from claimwatch.functions.joins import bounded_broadcast
 
 
-def _distinct_entries(synonyms: DataFrame) -> DataFrame:
-    return synonyms.select("drug", "drug_group").where(F.col("drug").isNotNull()).distinct()
+def _group_lists(synonyms: DataFrame) -> DataFrame:
+    """Each named drug with the set of its non-null groups: one shuffle on ``drug``."""
+    return (synonyms.where(F.col("drug").isNotNull())
+            .groupBy("drug").agg(F.collect_set("drug_group").alias("_groups"),
+                                 F.max(F.col("drug_group").isNull()).alias("_has_null")))
 
 
 def synonym_table_validation(synonyms: DataFrame) -> DataFrame:
     """Rejected ``(drug, drug_group)`` pairs with ``problem``.
 
     ``null_group`` for a null group; ``conflicting_groups`` for every pair of a name
-    listed under two or more different non-null groups.
+    listed under two or more different non-null groups. Exact repeats count once.
     """
-    entries = _distinct_entries(synonyms)
-    grouped = entries.where(F.col("drug_group").isNotNull())
-    conflicted = (grouped.groupBy("drug").agg(F.count(F.lit(1)).alias("_groups"))
-                  .where(F.col("_groups") > 1).select("drug"))
-    return (entries.where(F.col("drug_group").isNull())
-            .withColumn("problem", F.lit("null_group"))
-            .unionByName(grouped.join(conflicted, "drug", "left_semi")
-                         .withColumn("problem", F.lit("conflicting_groups"))))
+    lists = _group_lists(synonyms)
+    nulls = (lists.where(F.col("_has_null"))
+             .select("drug", F.lit(None).cast("string").alias("drug_group"),
+                     F.lit("null_group").alias("problem")))
+    conflicts = (lists.where(F.size("_groups") > 1)
+                 .select("drug", F.explode("_groups").alias("drug_group"),
+                         F.lit("conflicting_groups").alias("problem")))
+    return nulls.unionByName(conflicts)
 
 
 def accepted_synonyms(synonyms: DataFrame) -> DataFrame:
     """One row per accepted name: ``drug``, ``drug_group``."""
-    grouped = _distinct_entries(synonyms).where(F.col("drug_group").isNotNull())
-    return (grouped.groupBy("drug")
-            .agg(F.min("drug_group").alias("drug_group"),
-                 F.count(F.lit(1)).alias("_groups"))
-            .where(F.col("_groups") == 1).drop("_groups"))
+    return (_group_lists(synonyms).where(F.size("_groups") == 1)
+            .select("drug", F.col("_groups")[0].alias("drug_group")))
 
 
 def synonym_sets(synonyms: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table, stream_source_path, stream_table
 from claimwatch.sources.topic import read_message_stream
 from claimwatch.streaming import jobs
+from claimwatch.streaming.sinks import read_landed
 
 
 def _topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def message_stream_preview_job(spark: SparkSession, base_dir: str,
     query = jobs.preview_stream(_topic_stream(spark, base_dir), f"{out}/checkpoint",
                                 available_now=True, archive=f"{out}/records")
     jobs.run_to_end(query)
-    return spark.read.parquet(f"{out}/records").select(*RECORD_ID, "value")
+    return read_landed(spark, f"{out}/records").select(*RECORD_ID, "value")
 
 
 def prescription_stream_job(spark: SparkSession, base_dir: str,
@@ -43,7 +44,7 @@ def prescription_stream_job(spark: SparkSession, base_dir: str,
     rx = jobs.prescription_stream(_topic_stream(spark, base_dir))
     jobs.run_to_end(jobs.start_stream(rx, f"{out}/checkpoint", available_now=True,
                                       for_each_batch=jobs.prescription_sink(f"{out}/rx")))
-    return spark.read.parquet(f"{out}/rx").drop("batch_id")
+    return read_landed(spark, f"{out}/rx")
 
 
 def topic_archive_job(spark: SparkSession, base_dir: str,
@@ -52,7 +53,7 @@ def topic_archive_job(spark: SparkSession, base_dir: str,
     jobs.run_to_end(jobs.start_stream(_topic_stream(spark, base_dir), f"{out}/checkpoint",
                                       available_now=True,
                                       for_each_batch=jobs.archive_sink(f"{out}/archive")))
-    return spark.read.schema(TOPIC_RECORDS).parquet(f"{out}/archive").drop("batch_id")
+    return read_landed(spark, f"{out}/archive").select(*TOPIC_RECORDS.fieldNames())
 
 
 def duplicate_prescription_alerts_job(spark: SparkSession, base_dir: str,

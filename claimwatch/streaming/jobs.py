@@ -7,8 +7,10 @@ after a restart. Sinks are exactly-once: the file sink's commit log, or a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from claimwatch.functions import hl7
 from claimwatch.operators import claims as claim_ops
 from claimwatch.operators.messages import RECORD_ID, parsed
 from claimwatch.streaming.duplicates import duplicate_prescription_stream
-from claimwatch.streaming.sinks import append_new_records, batch_folder, replace_batch
+from claimwatch.streaming.sinks import append_new_records, replace_batch
 
 DEFAULT_TRIGGER = "2 seconds"
 
@@ -66,8 +68,7 @@ def preview_batch(rows: int = 10, archive: str | None = None,
         values = topic_values(batch)
         (show or (lambda df: df.select("value").show(rows, truncate=False)))(values)
         if archive:
-            append_new_records(values.drop("event_ts"), batch_id, archive, RECORD_ID,
-                               order_col="offset")
+            append_new_records(values.drop("event_ts"), batch_id, archive)
     return write
 
 
@@ -92,14 +93,14 @@ def prescription_stream(records: DataFrame) -> DataFrame:
 def prescription_sink(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer appending each record's prescription exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_records(batch, batch_id, path, RECORD_ID, order_col="offset")
+        append_new_records(batch, batch_id, path)
     return write
 
 
 def archive_sink(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer landing raw records, bytes as received, exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_records(batch, batch_id, path, RECORD_ID, order_col="offset")
+        append_new_records(batch, batch_id, path)
     return write
 
 
@@ -132,34 +133,53 @@ def archive_duplicate_alerts(messages: DataFrame, synonyms: DataFrame,
                                          key=["msg_id"], within=within, lateness=lateness)
 
 
+def amount_band(amount: F.Column) -> F.Column:
+    """Power-of-two band of an amount: 0 below 1, else ``floor(log2(amount)) + 1``."""
+    return F.when(amount >= 1, F.floor(F.log2(amount.cast("double"))).cast("int") + 1
+                  ).otherwise(F.lit(0))
+
+
+def lowest_band(threshold: float) -> int:
+    """Smallest band that can hold an amount above ``threshold``, less one band of
+    slack against rounding in the logarithm."""
+    return max(math.floor(math.log2(threshold)), 0) if threshold >= 1 else 0
+
+
 def live_claims_report(received: str, stats: str, report: str, k: float = 1.0
                        ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer keeping the expensive-claim report current.
 
-    Each micro-batch is stored under ``received`` and its exact decimal count, sum
-    and sum of squares under ``stats``, both replaced on retry. The threshold comes
-    from the summed statistics (one row per batch, never the rows), and the report
-    is rebuilt as the received rows above it, with the threshold as a literal.
+    Each micro-batch is stored under ``received``, partitioned by amount band, and its
+    exact decimal count, sum and sum of squares under ``stats``; both are replaced on
+    retry. The threshold comes from the summed statistics (one row per batch, never
+    the rows), and the report is rebuilt from the received rows above it. Bands below
+    the threshold's are pruned by folder, so each rebuild reads the high amounts only.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        claims = claim_ops.to_claims(batch)
-        replace_batch(claims, batch_id, received)
         amount = F.col("amount")
-        replace_batch(claims.agg(F.count(amount).alias("n"), F.sum(amount).alias("s"),
-                                 F.sum(amount * amount).alias("ss")), batch_id, stats)
+        claims = (claim_ops.to_claims(batch).withColumn("amount_band", amount_band(amount))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            replace_batch(claims, batch_id, received, partition_by=["amount_band"])
+            replace_batch(claims.agg(F.count(amount).alias("n"), F.sum(amount).alias("s"),
+                                     F.sum(amount * amount).alias("ss")), batch_id, stats)
+        finally:
+            claims.unpersist()
         totals = (spark.read.parquet(stats).where(F.col("batch_id") <= batch_id)
                   .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
                   .first())
-        rows = spark.read.parquet(received).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        rows = spark.read.parquet(received).where(F.col("batch_id") <= batch_id)
         if not totals["n"]:
             flagged = rows.where(F.lit(False))
         else:
             n, s, ss = totals["n"], totals["s"], totals["ss"]
             variance = max((ss - s * s / n) / n, 0)
             threshold = float(s) / n + k * float(variance) ** 0.5
-            flagged = rows.where(amount > F.lit(threshold))
-        claim_ops.claim_report(claim_ops.order_by_amount(flagged)).write.mode(
+            flagged = rows.where((F.col("amount_band") >= lowest_band(threshold))
+                                 & (amount > F.lit(threshold)))
+        report_rows = flagged.drop("batch_id", "amount_band")
+        claim_ops.claim_report(claim_ops.order_by_amount(report_rows)).write.mode(
             "overwrite").parquet(report)
     return write
 

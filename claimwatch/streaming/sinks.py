@@ -9,15 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# Landed topic records are partitioned by blocks of 2^20 offsets, so a batch compares
+# its records only with the blocks at or after its own smallest offset.
+OFFSET_BLOCK = 1 << 20
+BLOCK_COL = "offset_block"
+RECORD_KEY = ("topic", "partition", "offset")
+
 
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
+def offset_block(offset: Column) -> Column:
+    return F.floor(offset / F.lit(OFFSET_BLOCK)).cast("long")
+
+
 def _earlier_batches(batch: DataFrame, path: str, batch_id: int) -> DataFrame | None:
     try:
         table = batch.sparkSession.read.parquet(path)
@@ -26,29 +37,54 @@ def _earlier_batches(batch: DataFrame, path: str, batch_id: int) -> DataFrame |
     return table.where(F.col("batch_id") < batch_id)
 
 
-def append_new_records(batch: DataFrame, batch_id: int, path: str,
-                       key: Sequence[str], order_col: str | None = None) -> None:
-    """Append the batch's records whose ``key`` is not yet in the table at ``path``.
+def _recent(seen: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Earlier records that could repeat one in ``fresh``: the same topic partition,
+    at or after the batch's smallest offset there. The smallest offsets are one row
+    per topic partition, so they are read on the driver and become literal filters
+    that prune offset blocks and parquet row groups."""
+    lows = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("low")).collect()
+    if not lows:
+        return seen.where(F.lit(False)).select(*RECORD_KEY)
+    condition = None
+    for row in lows:
+        clause = ((F.col("topic") == row["topic"]) & (F.col("partition") == row["partition"])
+                  & (F.col(BLOCK_COL) >= row["low"] // OFFSET_BLOCK)
+                  & (F.col("offset") >= row["low"]))
+        condition = clause if condition is None else condition | clause
+    return seen.where(condition).select(*RECORD_KEY)
+
+
+def append_new_records(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append the batch's topic records whose identity is not yet in the table at ``path``.
 
-    Repeats of a record are whole copies; those within the batch are merged, and
-    records already written by an earlier batch are dropped with an anti join that
-    reads only the key columns. When
-    ``order_col`` (a per-key increasing position such as a topic offset) is given,
-    earlier rows below the batch's smallest position are skipped at the scan.
+    A record's identity is ``(topic, partition, offset)``, and repeats of a record are
+    whole copies. Those within the batch are merged; those already written by an
+    earlier batch are dropped with an anti join that reads only the identity columns
+    of the offset blocks at or after the batch's smallest offset per topic partition,
+    so its cost follows the batch, not the table. The table gains two partition
+    columns, ``batch_id`` and ``offset_block``.
     """
-    fresh = batch.distinct()
-    earlier = _earlier_batches(batch, path, batch_id)
-    if earlier is not None:
-        seen = earlier.select(*key)
-        if order_col:
-            # One value per batch; as a literal it prunes row groups at the scan.
-            lowest = fresh.agg(F.min(order_col)).first()[0]
-            if lowest is not None:
-                seen = seen.where(F.col(order_col) >= F.lit(lowest))
-        fresh = fresh.join(seen, list(key), "left_anti")
-    fresh.write.mode("overwrite").parquet(batch_folder(path, batch_id))
-
-
-def replace_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    fresh = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = fresh
+        earlier = _earlier_batches(batch, path, batch_id)
+        if earlier is not None:
+            out = fresh.join(_recent(earlier, fresh), list(RECORD_KEY), "left_anti")
+        (out.withColumn(BLOCK_COL, offset_block(F.col("offset")))
+         .write.mode("overwrite").partitionBy(BLOCK_COL).parquet(batch_folder(path, batch_id)))
+    finally:
+        fresh.unpersist()
+
+
+def read_landed(spark, path: str) -> DataFrame:
+    """A table written by these sinks, without its partition columns."""
+    return spark.read.parquet(path).drop("batch_id", BLOCK_COL)
+
+
+def replace_batch(batch: DataFrame, batch_id: int, path: str,
+                  partition_by: Sequence[str] = ()) -> None:
     """Write the batch as-is into its own folder, replacing any earlier attempt."""
-    batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    writer = batch.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_folder(path, batch_id))

@@ -7,6 +7,7 @@ from claimwatch.operators import claims as claim_ops
 from claimwatch.schemas import CLAIMS, TOPIC_RECORDS
 from claimwatch.sources.topic import read_message_stream
 from claimwatch.streaming import jobs
+from claimwatch.streaming.sinks import read_landed
 
 T0 = datetime(2026, 2, 1, 8, 0, 0)
 SYNONYMS = [("Alpha", "a"), ("Alfa", "a"), ("Beta", "b")]
@@ -62,7 +63,7 @@ def test_topic_archive_merges_repeats_across_batches_and_restarts(spark, data_di
         stream = read_message_stream(spark, "parquet", {}, inbox)
         jobs.run_to_end(jobs.start_stream(stream, f"{scratch}/checkpoint", available_now=True,
                                           for_each_batch=jobs.archive_sink(out)))
-    archived = spark.read.parquet(out).drop("batch_id")
+    archived = read_landed(spark, out)
     assert archived.count() == topic.distinct().count()
     assert archived.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
 
@@ -90,3 +91,30 @@ def test_prescription_stream_survives_bad_messages(spark, scratch):
                                       for_each_batch=jobs.prescription_sink(f"{scratch}/rx")))
     got = sorted((r.offset, r.error) for r in spark.read.parquet(f"{scratch}/rx").collect())
     assert got == [(0, "empty_message"), (1, "empty_message"), (2, "missing_patient_id")]
+
+
+def test_amount_bands_never_hide_an_amount_above_the_threshold(spark):
+    from decimal import Decimal
+
+    values = [Decimal("0.99"), Decimal("1.00"), Decimal("1.99"), Decimal("2.00"),
+              Decimal("7.99"), Decimal("8.00"), Decimal("8.01"), Decimal("1023.99"),
+              Decimal("1024.00"), Decimal("-5.00"), Decimal("0.00")]
+    df = spark.createDataFrame([(v,) for v in values], "amount decimal(18,2)")
+    bands = {r.amount: r.band for r in df.select(
+        "amount", jobs.amount_band(F.col("amount")).alias("band")).collect()}
+    for threshold in (-3.0, 0.5, 0.999, 1.0, 1.5, 2.0, 7.999, 8.0, 1023.995, 1024.0):
+        for amount, band in bands.items():
+            if float(amount) > threshold:
+                assert band >= jobs.lowest_band(threshold), (amount, threshold)
+
+
+def test_live_report_with_negative_amounts(spark, scratch):
+    from decimal import Decimal
+
+    rows = [(i, 1, Decimal(a), None) for i, a in enumerate(["-5.00", "-1.00", "0.50"])]
+    inbox = f"{scratch}/inbox"
+    spark.createDataFrame(rows, CLAIMS).write.parquet(inbox)
+    stream = spark.readStream.schema(CLAIMS).parquet(inbox)
+    jobs.run_to_end(jobs.suspicious_claims_stream(stream, f"{scratch}/checkpoint", scratch,
+                                                  available_now=True))
+    assert [(r.id, r.amt) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, "0.50")]
