@@ -6,11 +6,11 @@ column so each pair appears once. The same name twice is a refill, never a pair;
 names outside the accepted synonym table never pair.
 
 Plan: the synonym table is broadcast after a size check. Time is cut into buckets
-one window wide and the join key is ``(patient, group, bucket)``; the earlier side is
-copied to its own bucket and the next, which covers every gap up to the window. So a
-patient with a large share of all orders is spread over many keys, and the join
-never compares rows more than two windows apart. Adaptive execution splits any
-partition that is still skewed.
+one window wide, and rows are joined on ``(patient, group, bucket, name)`` with each
+earlier row sent only to the other names present in its bucket and the next. So a
+patient with a large share of all orders is spread over many keys, the join never
+compares rows more than two windows apart or rows of the same name, and its work
+follows the number of pairs. Adaptive execution splits any partition still skewed.
 """
 
 from __future__ import annotations
@@ -56,30 +56,46 @@ def duplicate_pairs(rx: DataFrame, synonyms: DataFrame, *, id_col: str, ts_col:
     ``{second}{id_name}``, ``{second}drug``, gap_seconds (whole seconds, floored).
     ``tie_col`` orders rows with equal times (``id_col`` by default). Rows must be
     one per identity; merge copies before calling.
+
+    Time is cut into buckets one window wide, so a later row lies in the earlier
+    row's bucket or the next. The names present in each ``(patient, group, bucket)``
+    are gathered first (a set bounded by the group's size, merged map-side). Each
+    earlier row is then sent only to the ``(bucket, other name)`` keys that exist,
+    and the later rows are keyed by ``(bucket, own name)``. The join compares only
+    rows with different names that are close in time, so its work follows the pairs
+    found: a patient with many refills of one name adds no comparisons.
     """
     window_us = window_seconds(within) * 1_000_000
     tie = tie_col or id_col
     usable = rx.where(F.col(ts_col).isNotNull() & F.col(patient_col).isNotNull()
                       & F.col(drug_col).isNotNull())
-    grouped = (with_drug_group(usable, synonyms, drug_col)
-               .withColumn("_us", F.unix_micros(F.col(ts_col)))
-               .withColumn("_bucket", time_bucket(F.col("_us"), window_us)))
-    keys = [patient_col, "drug_group", "_bucket"]
-    later_buckets = (F.array(F.col("_bucket"), F.col("_bucket") + 1) if window_us > 0
-                     else F.array(F.col("_bucket")))
-    a = grouped.select(patient_col, "drug_group", F.explode(later_buckets).alias("_bucket"),
-                       F.col(id_col).alias("_a_id"), F.col(drug_col).alias("_a_drug"),
-                       F.col("_us").alias("_a_us"), F.col(tie).alias("_a_tie"))
-    b = grouped.select(*keys, F.col(id_col).alias("_b_id"), F.col(drug_col).alias("_b_drug"),
-                       F.col("_us").alias("_b_us"), F.col(tie).alias("_b_tie"))
+    rows = (with_drug_group(usable, synonyms, drug_col)
+            .select(F.col(patient_col).alias("_patient"), "drug_group",
+                    F.col(drug_col).alias("_drug"), F.col(id_col).alias("_id"),
+                    F.unix_micros(F.col(ts_col)).alias("_us"), F.col(tie).alias("_tie"))
+            .withColumn("_bucket", time_bucket(F.col("_us"), window_us)))
+    present = rows.groupBy("_patient", "drug_group", "_bucket").agg(
+        F.collect_set("_drug").alias("_names"))
+    # Names in bucket k matter to earlier rows of bucket k and of bucket k - 1.
+    reach = (F.array(F.col("_bucket"), F.col("_bucket") - 1) if window_us > 0
+             else F.array(F.col("_bucket")))
+    reachable = present.select("_patient", "drug_group", F.col("_bucket").alias("_target"),
+                               "_names", F.explode(reach).alias("_bucket"))
+    earlier = (rows.join(reachable, ["_patient", "drug_group", "_bucket"])
+               .select("_patient", "drug_group", "_target",
+                       F.explode(F.array_remove("_names", F.col("_drug"))).alias("_other"),
+                       F.col("_id").alias("_a_id"), F.col("_drug").alias("_a_drug"),
+                       F.col("_us").alias("_a_us"), F.col("_tie").alias("_a_tie")))
+    later = rows.select("_patient", "drug_group", F.col("_bucket").alias("_target"),
+                        F.col("_drug").alias("_other"), F.col("_id").alias("_b_id"),
+                        F.col("_us").alias("_b_us"), F.col("_tie").alias("_b_tie"))
     gap = F.col("_b_us") - F.col("_a_us")
-    pairs = a.join(b, keys).where(
-        (F.col("_a_drug") != F.col("_b_drug")) & (gap >= 0) & (gap <= window_us)
-        & ((gap > 0) | (F.col("_a_tie") < F.col("_b_tie"))))
+    pairs = earlier.join(later, ["_patient", "drug_group", "_target", "_other"]).where(
+        (gap >= 0) & (gap <= window_us) & ((gap > 0) | (F.col("_a_tie") < F.col("_b_tie"))))
     return pairs.select(
-        patient_col, "drug_group",
+        F.col("_patient").alias(patient_col), "drug_group",
         F.col("_a_id").alias(f"{first}{id_name}"), F.col("_a_drug").alias(f"{first}drug"),
-        F.col("_b_id").alias(f"{second}{id_name}"), F.col("_b_drug").alias(f"{second}drug"),
+        F.col("_b_id").alias(f"{second}{id_name}"), F.col("_other").alias(f"{second}drug"),
         F.floor(gap / F.lit(1_000_000)).cast("long").alias("gap_seconds"))
 
 

@@ -95,3 +95,17 @@ def test_order_pairs_equal_brute_force_and_ignore_partitioning(spark, data_dir):
     for parts in (1, 7):
         got = {tuple(r) for r in ops.duplicate_orders(orders.repartition(parts), synonyms).collect()}
         assert got == expected
+
+
+def test_hot_patient_with_many_refills(spark):
+    # One made-up patient with 1,500 refills of one name in an hour, a few renamed
+    # orders among them, and another patient with ordinary orders.
+    synonyms = spark.createDataFrame(GROUPS, "drug string, drug_group string")
+    rows = [(i, T0 + timedelta(seconds=2 * i), "HOT", "Alpha", None) for i in range(1500)]
+    rows += [(5000 + i, T0 + timedelta(seconds=700 * i), "HOT", "Alfa", None) for i in range(4)]
+    rows += [(9000, T0, "COLD", "Beta", None), (9001, T0 + timedelta(minutes=59), "COLD", "Betra", None)]
+    rx = spark.createDataFrame(rows, SCHEMA)
+    groups = dict(GROUPS)
+    expected = brute_force_pairs(rows, groups, 3600, 0, 1, 2, 3)
+    got = {tuple(r) for r in ops.duplicate_prescriptions(rx, synonyms).collect()}
+    assert got == expected and len(got) > 1500
