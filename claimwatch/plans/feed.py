@@ -7,7 +7,6 @@ table a parquet folder; the same writers take a broker or database sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimwatch.operators.messages import render_orders
 from claimwatch.plans.messages import DEFAULT_TEMPLATE, RENDER_MESSAGES_SQL

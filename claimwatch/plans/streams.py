@@ -9,7 +9,6 @@ checkpoint under the session's shared folder, and returns its sink read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimwatch.operators.messages import RECORD_ID
 from claimwatch.plans.claims import SUSPICIOUS_CLAIMS_SQL
