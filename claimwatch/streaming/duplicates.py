@@ -1,7 +1,7 @@
 """Streaming duplicate-prescription alerts with bounded join state.
 
-The parsed stream is joined with itself on ``(patient, group, time bucket)`` with
-the time-range condition ``a.ts <= b.ts <= a.ts + within``. Both sides carry a
+The parsed stream is joined with itself on ``(patient, group, time bucket, name)``
+with the time-range condition ``a.ts <= b.ts <= a.ts + within``. Both sides carry a
 watermark ``lateness`` behind the largest event time seen, so Spark drops join state
 older than about ``within + lateness``. Copies of one record are merged within the
 watermark first. A record is dropped as late once its time is more than ``lateness``
@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwatch.operators.duplicates import time_bucket, window_seconds, with_drug_group
+from claimwatch.functions.joins import bounded_broadcast
+from claimwatch.operators.duplicates import time_bucket, window_seconds
+from claimwatch.operators.synonyms import synonym_sets
 
 
 def duplicate_prescription_stream(rx: DataFrame, synonyms: DataFrame, *, id_col: str,
@@ -27,6 +29,11 @@ def duplicate_prescription_stream(rx: DataFrame, synonyms: DataFrame, *, id_col:
 
     ``key`` identifies a record (copies share it), ``id_col`` is the id reported in
     the output and ``tie_col`` orders records with equal times.
+
+    Join keys are ``(patient, group, bucket, name)``: an earlier record is held under
+    each other name of its group, in its bucket and the next; a later record under
+    its own name. A new record therefore meets only records of other names close in
+    time, never a patient's same-name refills, however many there are.
     """
     within_s = window_seconds(within)
     window_us = within_s * 1_000_000
@@ -34,12 +41,17 @@ def duplicate_prescription_stream(rx: DataFrame, synonyms: DataFrame, *, id_col:
                        & F.col(patient_col).isNotNull() & F.col("drug").isNotNull())
               .withWatermark(ts_col, lateness)
               .dropDuplicatesWithinWatermark(key))
-    grouped = (with_drug_group(usable, synonyms)
+    sets = bounded_broadcast(synonym_sets(synonyms).select(
+        F.col("drug").alias("_name"), "drug_group", F.col("synonyms").alias("_names")))
+    grouped = (usable.join(sets, F.col("drug") == F.col("_name"), "inner").drop("_name")
                .withColumn("_bucket", time_bucket(F.unix_micros(F.col(ts_col)), window_us)))
-    a = grouped.select(F.col(patient_col).alias("_a_patient"), F.col("drug_group").alias("_a_group"),
-                       F.explode(F.array(F.col("_bucket"), F.col("_bucket") + 1)).alias("_a_bucket"),
-                       F.col(id_col).alias("_a_id"), F.col("drug").alias("_a_drug"),
-                       F.col(ts_col).alias("_a_ts"), F.col(tie_col).alias("_a_tie"))
+    a = (grouped
+         .withColumn("_other", F.explode(F.array_remove("_names", F.col("drug"))))
+         .select(F.col(patient_col).alias("_a_patient"), F.col("drug_group").alias("_a_group"),
+                 F.explode(F.array(F.col("_bucket"), F.col("_bucket") + 1)).alias("_a_bucket"),
+                 F.col("_other").alias("_a_other"),
+                 F.col(id_col).alias("_a_id"), F.col("drug").alias("_a_drug"),
+                 F.col(ts_col).alias("_a_ts"), F.col(tie_col).alias("_a_tie")))
     b = grouped.select(F.col(patient_col).alias("_b_patient"), F.col("drug_group").alias("_b_group"),
                        F.col("_bucket").alias("_b_bucket"),
                        F.col(id_col).alias("_b_id"), F.col("drug").alias("_b_drug"),
@@ -47,7 +59,7 @@ def duplicate_prescription_stream(rx: DataFrame, synonyms: DataFrame, *, id_col:
     condition = ((F.col("_a_patient") == F.col("_b_patient"))
                  & (F.col("_a_group") == F.col("_b_group"))
                  & (F.col("_a_bucket") == F.col("_b_bucket"))
-                 & (F.col("_a_drug") != F.col("_b_drug"))
+                 & (F.col("_a_other") == F.col("_b_drug"))
                  & (F.col("_b_ts") >= F.col("_a_ts"))
                  & (F.col("_b_ts") <= F.col("_a_ts") + F.expr(f"INTERVAL {within_s} SECONDS"))
                  & ((F.col("_b_ts") > F.col("_a_ts")) | (F.col("_a_tie") < F.col("_b_tie"))))

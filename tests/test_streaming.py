@@ -118,3 +118,25 @@ def test_live_report_with_negative_amounts(spark, scratch):
     jobs.run_to_end(jobs.suspicious_claims_stream(stream, f"{scratch}/checkpoint", scratch,
                                                   available_now=True))
     assert [(r.id, r.amt) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, "0.50")]
+
+
+def test_hot_patient_stream_equals_batch(spark, scratch):
+    from claimwatch.operators.duplicates import duplicate_prescriptions
+    from claimwatch.operators.messages import parse_prescriptions
+    from claimwatch.schemas import MESSAGES
+
+    # A made-up patient with hundreds of same-name refills in an hour and a few renames.
+    def message(drug):
+        return f"PID||0000077\rRXE|1|9^{drug} 5MG"
+    rows = [(i, T0 + timedelta(seconds=3 * i), message("Alpha")) for i in range(600)]
+    rows += [(1000 + i, T0 + timedelta(minutes=11 * i), message("Alfa")) for i in range(5)]
+    inbox = f"{scratch}/inbox"
+    spark.createDataFrame(rows, MESSAGES).write.parquet(inbox)
+    synonyms = spark.createDataFrame(SYNONYMS, "drug string, drug_group string")
+    alerts = jobs.archive_duplicate_alerts(spark.readStream.schema(MESSAGES).parquet(inbox), synonyms)
+    jobs.run_to_end(jobs.start_stream(alerts, f"{scratch}/checkpoint", path=f"{scratch}/alerts",
+                                      available_now=True))
+    streamed = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+    batch_rx = parse_prescriptions(spark.read.parquet(inbox))
+    batch = Counter(tuple(r) for r in duplicate_prescriptions(batch_rx, synonyms).collect())
+    assert streamed == batch and sum(batch.values()) > 600
