@@ -16,6 +16,7 @@ from claimwatch.operators.claims import claim_threshold
 from claimwatch.operators.duplicates import duplicate_prescriptions
 from claimwatch.operators.messages import one_per_message, parse_prescriptions, with_alias
 from claimwatch.schemas import AMOUNT
+from claimwatch.session import materialize
 
 COPY_ID_OFFSET = 1_000_000_000
 
@@ -78,9 +79,13 @@ def expensive_claim_recall(claims: DataFrame, flat: bool = True, factor: int = 3
 
 def alias_duplicate_recall(messages: DataFrame, synonyms: DataFrame, within="1 hour",
                            one_in: int = 512, seed: str = "42") -> DataFrame:
-    """One row: planted, found, recall and pairs, for the batch duplicate detector."""
-    planted_messages = inject_alias_duplicates(messages, synonyms, one_in, seed)
-    rx = parse_prescriptions(planted_messages.select("msg_id", "event_ts", "value"))
+    """One row: planted, found, recall and pairs, for the batch duplicate detector.
+
+    The planted messages and their parse are each read twice, so both are computed
+    once into the shared checkpoint folder (this runs two jobs when called).
+    """
+    planted_messages = materialize(inject_alias_duplicates(messages, synonyms, one_in, seed))
+    rx = materialize(parse_prescriptions(planted_messages.select("msg_id", "event_ts", "value")))
     pairs = duplicate_prescriptions(rx, synonyms, within)
     return planted_copy_recall(planted_messages, rx, pairs)
 
