@@ -21,7 +21,7 @@ DELIMITERS = "|^~\\&"
 
 _LINE_END = r"\r\n?"
 # Feed dialect: indentation and one pipe at the start of each line.
-_FEED_LINE_PREFIX = r"(?m)^[ \t]*\|"
+_FEED_LINE_PREFIX = r"(?dm)^[ \t]*\|"
 # Feed dialect: a line break not followed by a segment header (three characters,
 # an upper-case letter then upper-case letters or digits, then a pipe or line end)
 # is a wrap inside a field, so the lines are joined without a separator.
@@ -55,16 +55,24 @@ def segments(value: Column) -> Column:
     """Array of the message's segments in order; empty for a null or blank message."""
     lines = F.split(normalized_text(value), "\n", -1)
     return F.when(is_blank(value), F.array().cast("array<string>")).otherwise(
-        F.filter(lines, lambda line: line != F.lit("")))
+        F.array_remove(lines, ""))
+
+
+def _nonempty(value: Column) -> Column:
+    return F.nullif(value, F.lit(""))
 
 
 def segment_type(segment: Column) -> Column:
     return F.substring(segment, 1, 3)
 
 
-def first_segment(segs: Column, seg_type: str) -> Column:
-    """The first segment of the given type, or null."""
-    return F.get(F.filter(segs, lambda s: segment_type(s) == F.lit(seg_type)), 0)
+def first_segment(text: Column, seg_type: str) -> Column:
+    """The first segment of the given type in normalized text, or null.
+
+    Normalized text holds one segment per line, so this is the first line that starts
+    with the type: one regular-expression search, no array.
+    """
+    return _nonempty(F.regexp_extract(text, rf"(?dm)^({seg_type}[^\n]*)", 1))
 
 
 def field(segment: Column, n: int) -> Column:
@@ -77,26 +85,25 @@ def component(value: Column, k: int) -> Column:
     return F.split_part(value, F.lit("^"), F.lit(k))
 
 
-def _nonempty(value: Column) -> Column:
-    return F.nullif(value, F.lit(""))
+def patient_id(text: Column) -> Column:
+    """PID-2.1 of the first PID, else PID-3.1, as text; null when both are empty.
 
-
-def patient_id(segs: Column) -> Column:
-    """PID-2.1 of the first PID, else PID-3.1, as text; null when both are empty."""
-    pid = first_segment(segs, "PID")
+    ``text`` is the output of :func:`normalized_text`.
+    """
+    pid = first_segment(text, "PID")
     return F.coalesce(_nonempty(component(field(pid, 2), 1)),
                       _nonempty(component(field(pid, 3), 1)))
 
 
-def drug(segs: Column) -> Column:
+def drug(text: Column) -> Column:
     """Leading ASCII letters of RXE-2.2 of the first RXE, case kept; null if none."""
-    rxe2 = field(first_segment(segs, "RXE"), 2)
+    rxe2 = field(first_segment(text, "RXE"), 2)
     return _nonempty(F.regexp_extract(component(rxe2, 2), _LETTERS_AT_START, 0))
 
 
-def brand(segs: Column) -> Column:
+def brand(text: Column) -> Column:
     """Letters of the first parenthesised run of letters in RXE-2 of the first RXE."""
-    rxe2 = field(first_segment(segs, "RXE"), 2)
+    rxe2 = field(first_segment(text, "RXE"), 2)
     return _nonempty(F.regexp_extract(rxe2, _BRAND, 1))
 
 

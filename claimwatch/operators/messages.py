@@ -59,23 +59,23 @@ def normalized_messages(messages: DataFrame) -> DataFrame:
         .alias("value")))
 
 
-def _with_segments(df: DataFrame) -> DataFrame:
-    # Split each message once; the parsed fields below all read this column.
-    return df.withColumn("_segments", hl7.segments(F.col("value")))
+def _with_text(df: DataFrame) -> DataFrame:
+    # Normalize each message once; the parsed fields below all read this column.
+    return df.withColumn("_text", hl7.normalized_text(F.col("value")))
 
 
 def with_patient_id(messages: DataFrame) -> DataFrame:
     """Add ``patient_id``: PID-2.1 of the first PID, else PID-3.1."""
-    return (_with_segments(messages)
-            .withColumn("patient_id", hl7.patient_id(F.col("_segments"))).drop("_segments"))
+    return (_with_text(messages)
+            .withColumn("patient_id", hl7.patient_id(F.col("_text"))).drop("_text"))
 
 
 def with_drug(messages: DataFrame) -> DataFrame:
     """Add ``drug`` (leading letters of RXE-2.2) and ``brand`` (parenthesised letters)."""
-    segs = F.col("_segments")
-    return (_with_segments(messages)
-            .withColumn("drug", hl7.drug(segs)).withColumn("brand", hl7.brand(segs))
-            .drop("_segments"))
+    text = F.col("_text")
+    return (_with_text(messages)
+            .withColumn("drug", hl7.drug(text)).withColumn("brand", hl7.brand(text))
+            .drop("_text"))
 
 
 def parsed(messages: DataFrame) -> DataFrame:
@@ -85,10 +85,10 @@ def parsed(messages: DataFrame) -> DataFrame:
     filter on generator output below the generator, so a later ``error`` or
     ``drug`` filter reads the parsed value instead of parsing the message again.
     """
-    segs = F.col("_segments")
-    fields = _with_segments(messages).select(
-        *messages.columns, hl7.patient_id(segs).alias("_patient"),
-        hl7.drug(segs).alias("_drug"), hl7.brand(segs).alias("_brand"))
+    text = F.col("_text")
+    fields = _with_text(messages).select(
+        *messages.columns, hl7.patient_id(text).alias("_patient"),
+        hl7.drug(text).alias("_drug"), hl7.brand(text).alias("_brand"))
     record = F.struct(
         F.col("_patient").alias("patient_id"), F.col("_drug").alias("drug"),
         F.col("_brand").alias("brand"),

@@ -120,3 +120,10 @@ def test_alias_absent_without_alternatives(spark):
     synonyms = spark.createDataFrame([("Adolor", "g"), ("Other", "h")], "drug string, drug_group string")
     row = ops.alias_rewritten_messages(messages_df(spark, [STANDARD]), synonyms).first()
     assert row.alias is None and row.value == STANDARD
+
+
+def test_unicode_line_separators_are_text(spark):
+    # A made-up note holding a Unicode line separator followed by segment-like text.
+    text = f"NTE|1||see\u2028PID||9999999\rPID||0000042\rRXE|1|9^Norco 5MG"
+    row = ops.parse_prescriptions(messages_df(spark, [text, "|" + text.replace(CR, LF + "       |")])).collect()
+    assert {(r.patient_id, r.drug) for r in row} == {("0000042", "Norco")}
