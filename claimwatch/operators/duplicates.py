@@ -38,7 +38,8 @@ def window_seconds(within) -> int:
 
 def with_drug_group(rx: DataFrame, synonyms: DataFrame, drug_col: str = "drug") -> DataFrame:
     """Keep rows whose drug is an accepted name and add its ``drug_group``."""
-    groups = bounded_broadcast(accepted_synonyms(synonyms).withColumnRenamed("drug", "_name"))
+    groups = bounded_broadcast(accepted_synonyms(synonyms).withColumnRenamed("drug", "_name"),
+                               bound=synonyms)
     return rx.join(groups, F.col(drug_col) == F.col("_name"), "inner").drop("_name")
 
 

@@ -69,7 +69,8 @@ def with_synonyms(df: DataFrame, synonyms: DataFrame, drug_col: str = "drug") ->
     name gets null for both. Works on streams too (a stream-static join).
     """
     sets = bounded_broadcast(synonym_sets(synonyms).select(
-        F.col("drug").alias("_drug"), "drug_group", F.col("synonyms").alias("_set")))
+        F.col("drug").alias("_drug"), "drug_group", F.col("synonyms").alias("_set")),
+        bound=synonyms)
     joined = df.join(sets, F.col(drug_col) == F.col("_drug"), "left")
     return (joined.withColumn("synonyms", F.when(F.col(drug_col).isNotNull(),
                                                  F.coalesce(F.col("_set"),

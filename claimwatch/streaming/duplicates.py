@@ -42,7 +42,8 @@ def duplicate_prescription_stream(rx: DataFrame, synonyms: DataFrame, *, id_col:
               .withWatermark(ts_col, lateness)
               .dropDuplicatesWithinWatermark(key))
     sets = bounded_broadcast(synonym_sets(synonyms).select(
-        F.col("drug").alias("_name"), "drug_group", F.col("synonyms").alias("_names")))
+        F.col("drug").alias("_name"), "drug_group", F.col("synonyms").alias("_names")),
+        bound=synonyms)
     grouped = (usable.join(sets, F.col("drug") == F.col("_name"), "inner").drop("_name")
                .withColumn("_bucket", time_bucket(F.unix_micros(F.col(ts_col)), window_us)))
     a = (grouped
