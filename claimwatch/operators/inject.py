@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimwatch.functions.hashing import is_marked
 from claimwatch.operators.claims import claim_threshold
 from claimwatch.operators.duplicates import duplicate_prescriptions
-from claimwatch.operators.messages import one_per_message, parse_prescriptions, with_alias
+from claimwatch.operators.messages import merge_copies, parse_prescriptions, with_alias
 from claimwatch.schemas import AMOUNT
 from claimwatch.session import materialize
 
@@ -43,7 +43,7 @@ def inject_alias_duplicates(messages: DataFrame, synonyms: DataFrame, one_in: in
     its first RXE renamed to another name of the group. Messages without an
     alternative name get no copy.
     """
-    once = one_per_message(messages.select("msg_id", "event_ts", "value"))
+    once = merge_copies(messages.select("msg_id", "event_ts", "value"))
     marked = once.where(is_marked(F.col("msg_id"), one_in, seed))
     copies = (with_alias(marked, synonyms, seed).where(F.col("alias").isNotNull())
               .select((F.col("msg_id") + COPY_ID_OFFSET).alias("msg_id"),

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from claimwatch.functions import hl7
 from claimwatch.functions.amounts import patient_key
 from claimwatch.functions.hashing import portable_hash
+from claimwatch.operators.synonyms import with_alternatives
 
 RECORD_ID = ("topic", "partition", "offset")
 
 
-def one_per_message(df: DataFrame, key=("msg_id",)) -> DataFrame:
-    """Merge rows that repeat an identity ``key``.
+def merge_copies(df: DataFrame) -> DataFrame:
+    """Merge rows that repeat an identity (a msg_id, a record's topic position).
 
     Such rows are whole copies (a redelivered record, a file loaded twice), so they
     are merged as whole rows: a hash aggregate with partial merging before the
@@ -36,14 +37,14 @@ def message_values(records: DataFrame) -> DataFrame:
     The key is dropped. A null or invalid UTF-8 payload gives a null value; every
     character of a valid one is kept.
     """
-    return one_per_message(records.select(
+    return merge_copies(records.select(
         *RECORD_ID, F.col("timestamp").alias("event_ts"),
-        hl7.decode_payload(F.col("value")).alias("value")), RECORD_ID)
+        hl7.decode_payload(F.col("value")).alias("value")))
 
 
 def message_segments(messages: DataFrame) -> DataFrame:
     """One row per segment: msg_id, seg_pos (from 1), seg_type, segment, fields."""
-    exploded = one_per_message(messages.select("msg_id", "value")).select(
+    exploded = merge_copies(messages.select("msg_id", "value")).select(
         "msg_id", F.posexplode(hl7.segments(F.col("value"))).alias("pos", "segment"))
     return exploded.select(
         "msg_id", (F.col("pos") + 1).cast("int").alias("seg_pos"),
@@ -54,7 +55,7 @@ def message_segments(messages: DataFrame) -> DataFrame:
 def normalized_messages(messages: DataFrame) -> DataFrame:
     """Messages in standard form: segments joined by single CRs, no trailing CR."""
     value = F.col("value")
-    return one_per_message(messages.select(
+    return merge_copies(messages.select(
         "msg_id", F.when(value.isNotNull(), F.array_join(hl7.segments(value), "\r"))
         .alias("value")))
 
@@ -106,34 +107,36 @@ def parse_prescriptions(messages: DataFrame, key=("msg_id",)) -> DataFrame:
     topics). Copies are merged after parsing, so the raw text is never shuffled.
     """
     out = parsed(messages).select(*key, *[c for c in PRESCRIPTION_COLUMNS if c not in key])
-    return one_per_message(out, key)
+    return merge_copies(out)
 
 
 def parse_errors(messages: DataFrame) -> DataFrame:
     """Messages that yield no prescription: msg_id, error and the raw value."""
     bad = parsed(messages).where(F.col("error").isNotNull())
-    return one_per_message(bad.select("msg_id", "error", "value"))
+    return merge_copies(bad.select("msg_id", "error", "value"))
 
 
 def message_patient_ids(messages: DataFrame) -> DataFrame:
-    return one_per_message(with_patient_id(messages.select("msg_id", "value"))
+    """One row per message: msg_id and its patient id."""
+    return merge_copies(with_patient_id(messages.select("msg_id", "value"))
                            .select("msg_id", "patient_id"))
 
 
 def message_drugs(messages: DataFrame) -> DataFrame:
-    return one_per_message(with_drug(messages.select("msg_id", "value"))
+    """One row per message: msg_id, its drug name and brand."""
+    return merge_copies(with_drug(messages.select("msg_id", "value"))
                            .select("msg_id", "drug", "brand"))
 
 
 def stripped_messages(messages: DataFrame) -> DataFrame:
     """Messages with the five HL7 delimiter characters deleted."""
-    return one_per_message(messages.select(
+    return merge_copies(messages.select(
         "msg_id", hl7.strip_delimiters(F.col("value")).alias("value")))
 
 
 def render_orders(orders: DataFrame, template: str) -> DataFrame:
     """Rendered orders with their patient key: msg_id, event_ts, patient_key, value."""
-    once = one_per_message(orders.where(F.col("drug").isNotNull()), ("order_id",))
+    once = merge_copies(orders.where(F.col("drug").isNotNull()))
     key = patient_key(F.col("patient_id"))
     return once.select(
         F.col("order_id").alias("msg_id"), F.col("ordered_at").alias("event_ts"),
@@ -157,8 +160,6 @@ def with_alias(messages: DataFrame, synonyms: DataFrame, seed: str = "42") -> Da
     ``n`` other accepted names, sorted by code point. Only RXE-2.2 of the first RXE
     changes. Without alternatives the alias is null and the value stays.
     """
-    from claimwatch.operators.synonyms import with_alternatives
-
     drugs = with_drug(messages).drop("brand")
     alts = with_alternatives(drugs, synonyms).drop("drug_group")
     n = F.size("alternatives")
@@ -173,5 +174,5 @@ def with_alias(messages: DataFrame, synonyms: DataFrame, seed: str = "42") -> Da
 def alias_rewritten_messages(messages: DataFrame, synonyms: DataFrame,
                              seed: str = "42") -> DataFrame:
     """One row per message: msg_id, drug, alias and the rewritten value."""
-    once = one_per_message(messages.select("msg_id", "value"))
+    once = merge_copies(messages.select("msg_id", "value"))
     return with_alias(once, synonyms, seed).select("msg_id", "drug", "alias", "value")

@@ -69,7 +69,7 @@ def load_prescriptions(messages: DataFrame, prescriptions_path: str,
     Both outputs are replaced on every run. A bad message never fails the job: it
     lands in the quarantine with msg_id, event_ts, error and its raw value.
     """
-    parsed = ops.one_per_message(ops.parsed(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ops.merge_copies(ops.parsed(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (parsed.where(F.col("error").isNull())
          .select("msg_id", "event_ts", "patient_id", "drug", "brand")
