@@ -42,7 +42,7 @@ def prescription_stream_job(spark: SparkSession, base_dir: str,
     out = out_dir or work_path(spark, "prescription-stream")
     rx = jobs.prescription_stream(_topic_stream(spark, base_dir))
     jobs.run_to_end(jobs.start_stream(rx, f"{out}/checkpoint", available_now=True,
-                                      for_each_batch=jobs.prescription_sink(f"{out}/rx")))
+                                      for_each_batch=jobs.record_sink(f"{out}/rx")))
     return read_landed(spark, f"{out}/rx")
 
 
@@ -51,7 +51,7 @@ def topic_archive_job(spark: SparkSession, base_dir: str,
     out = out_dir or work_path(spark, "topic-archive")
     jobs.run_to_end(jobs.start_stream(_topic_stream(spark, base_dir), f"{out}/checkpoint",
                                       available_now=True,
-                                      for_each_batch=jobs.archive_sink(f"{out}/archive")))
+                                      for_each_batch=jobs.record_sink(f"{out}/archive")))
     return read_landed(spark, f"{out}/archive").select(*TOPIC_RECORDS.fieldNames())
 
 

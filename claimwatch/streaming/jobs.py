@@ -90,15 +90,11 @@ def prescription_stream(records: DataFrame) -> DataFrame:
         *RECORD_ID, "event_ts", "patient_id", "drug", "brand", "error")
 
 
-def prescription_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer appending each record's prescription exactly once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_records(batch, batch_id, path)
-    return write
+def record_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer landing rows keyed by topic position exactly once.
 
-
-def archive_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer landing raw records, bytes as received, exactly once."""
+    Used for raw records (bytes as received) and for their parsed prescriptions.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new_records(batch, batch_id, path)
     return write

@@ -62,7 +62,7 @@ def test_topic_archive_merges_repeats_across_batches_and_restarts(spark, data_di
         part.write.mode("append").parquet(inbox)
         stream = read_message_stream(spark, "parquet", {}, inbox)
         jobs.run_to_end(jobs.start_stream(stream, f"{scratch}/checkpoint", available_now=True,
-                                          for_each_batch=jobs.archive_sink(out)))
+                                          for_each_batch=jobs.record_sink(out)))
     archived = read_landed(spark, out)
     assert archived.count() == topic.distinct().count()
     assert archived.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
@@ -88,7 +88,7 @@ def test_prescription_stream_survives_bad_messages(spark, scratch):
     spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(inbox)
     rx = jobs.prescription_stream(read_message_stream(spark, "parquet", {}, inbox))
     jobs.run_to_end(jobs.start_stream(rx, f"{scratch}/checkpoint", available_now=True,
-                                      for_each_batch=jobs.prescription_sink(f"{scratch}/rx")))
+                                      for_each_batch=jobs.record_sink(f"{scratch}/rx")))
     got = sorted((r.offset, r.error) for r in spark.read.parquet(f"{scratch}/rx").collect())
     assert got == [(0, "empty_message"), (1, "empty_message"), (2, "missing_patient_id")]
 
