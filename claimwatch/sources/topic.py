@@ -59,6 +59,20 @@ def write_messages(records: DataFrame, sink: str, options: Mapping[str, str],
     writer.save(path)
 
 
+def publish_stream(records: DataFrame, sink: str, options: Mapping[str, str],
+                   checkpoint: str, path: str | None = None, trigger: str = "2 seconds"):
+    """Publish a stream of key/value records continuously; returns the running query.
+
+    The broker sink is at-least-once (a retried batch may publish again); the file
+    sink is exactly-once through its commit log.
+    """
+    writer = (records.select("key", "value").writeStream.format(sink)
+              .option("checkpointLocation", checkpoint).trigger(processingTime=trigger))
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    return writer.start(path) if path else writer.start()
+
+
 def read_records_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Records written offline, with key and value as text."""
     return spark.read.format(fmt).load(path).select(

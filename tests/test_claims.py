@@ -105,3 +105,10 @@ def test_as_of_snapshot_ignores_later_rows(spark, data_dir):
     later = claims.where(F.col("created_at") > F.lit(cutoff).cast("timestamp")).withColumn(
         "amount", F.lit(Decimal("99999.00")).cast("decimal(18,2)"))
     assert ops.suspicious_claims_as_of(claims.unionByName(later), cutoff).collect() == before
+
+
+def test_report_does_not_depend_on_partitioning(spark, data_dir):
+    claims = spark.read.parquet(f"{data_dir}/odd/claims.parquet")
+    one = [tuple(r) for r in ops.suspicious_claims(claims.repartition(1)).collect()]
+    many = [tuple(r) for r in ops.suspicious_claims(claims.repartition(11, "patient_id")).collect()]
+    assert one == many and len(one) > 0

@@ -103,3 +103,18 @@ def test_reruns_replace_outputs(spark, data_dir, scratch):
     clean = claim_plans.claims_quarantine_job(spark, base, f"{scratch}/claims").count()
     bad = spark.read.parquet(f"{scratch}/claims/quarantine").count()
     assert clean + bad == spark.read.parquet(f"{base}/claims.parquet").count()
+
+
+def test_publish_stream_lands_records_once(spark, scratch):
+    from claimwatch.sources.topic import as_records, publish_stream, read_records_text
+
+    inbox = f"{scratch}/inbox"
+    spark.createDataFrame([("0000042", "MSH|a"), ("0000043", "MSH|b")], "k string, v string") \
+        .write.parquet(inbox)
+    stream = spark.readStream.schema("k string, v string").parquet(inbox)
+    query = publish_stream(as_records(stream, "k", "v"), "parquet", {}, f"{scratch}/cp",
+                           path=f"{scratch}/topic")
+    query.processAllAvailable()
+    query.stop()
+    got = sorted(tuple(r) for r in read_records_text(spark, f"{scratch}/topic").collect())
+    assert got == [("0000042", "MSH|a"), ("0000043", "MSH|b")]
