@@ -9,6 +9,7 @@ from claimwatch.schemas import CLAIMS
 
 
 def claims_df(spark, amounts, ids=None):
+    # Made-up claims for the test: ids count from 1, patients from 100.
     ids = ids or list(range(1, len(amounts) + 1))
     rows = [(i, 100 + n, None if a is None else Decimal(str(a)), None)
             for n, (i, a) in enumerate(zip(ids, amounts))]

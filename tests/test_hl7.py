@@ -8,6 +8,7 @@ from claimwatch.schemas import MESSAGES, RX_ORDERS
 
 CR, LF = "\r", "\n"
 
+# Made-up message fragments for the test, with the record each must parse to.
 PARSE_CASES = [
     (f"PID||0000042^^^2^ID 1|777{CR}RXE|1|9^Norco 5MG(BRANDX)", "0000042", "Norco", "BRANDX", None),
     (f"PID|||777{CR}RXE|1|9^Norco 5MG", "777", "Norco", None, None),
@@ -34,6 +35,7 @@ def test_parse_cases(spark):
     assert [got[i] for i in range(len(PARSE_CASES))] == [c[1:] for c in PARSE_CASES]
 
 
+# A made-up pharmacy order for the test, in the standard CR-separated form.
 STANDARD = CR.join([
     "MSH|^~\\&|RX_FEED|Example Clinic|||20260101120000||RDE|7|P|2.3",
     "PID||0004242|0004242||SAMPLE^PAT||19700101|U",

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables."""
+"""Each job against the SQL that states its result, run in DuckDB over the same tables."""
 
 import pytest
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("module, name", CASES, ids=[c[1] for c in CASES])
-def test_job_equals_reference_sql(spark, data_dir, folder, module, name):
+def test_job_equals_result_sql(spark, data_dir, folder, module, name):
     base = f"{data_dir}/{folder}"
     got = spark_rows(getattr(module, f"{name}_job")(spark, base))
     expected = duck_rows(duck_connection(base), getattr(module, f"{name.upper()}_SQL"))

@@ -42,6 +42,7 @@ def feed_form(segments: list[str], cuts: list[int]) -> str:
     return "\n".join(("|" if i == 0 else "       |") + line for i, line in enumerate(lines))
 
 
+# Generated, made-up segments: a segment type and a few short fields.
 field_text = st.from_regex(r"[a-z0-9 ^&~.]{0,8}", fullmatch=True)
 segment = st.tuples(st.sampled_from(["PID", "RXE", "OBX", "NTE", "ZX1"]),
                     st.lists(field_text, min_size=1, max_size=5)).map(
