@@ -10,14 +10,15 @@ one batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.utils import AnalysisException
 
 from claimwatch.operators.feed import feed_claims, feed_messages
-from claimwatch.sources.topic import as_records
+from claimwatch.sources.jdbc import write_claims_jdbc
+from claimwatch.sources.topic import as_records, write_messages
 from claimwatch.streaming.sinks import batch_folder, replace_batch
 
 Writer = Callable[[DataFrame, int], None]
@@ -45,6 +46,21 @@ def once_per_batch(write: Writer, markers: str) -> Writer:
     return guarded
 
 
+def topic_sink(options: Mapping[str, str], markers: str) -> Writer:
+    """Batch writer publishing key/value records to a broker topic, once per batch id.
+
+    ``options`` go to the producer unchanged (``kafka.bootstrap.servers``, ``topic``).
+    """
+    return once_per_batch(lambda df, _: write_messages(df, "kafka", options), markers)
+
+
+def claims_table_sink(url: str, table: str, props: Mapping[str, str], markers: str,
+                      batch_size: int = 1000) -> Writer:
+    """Batch writer appending claims to a database table over JDBC, once per batch id."""
+    return once_per_batch(
+        lambda df, _: write_claims_jdbc(df, url, table, props, batch_size), markers)
+
+
 def fan_out(mode: str, synonyms: DataFrame, template: str,
             message_sink: Writer | None = None, claim_sink: Writer | None = None,
             one_in: int = 512, seed: str = "42") -> Writer:
