@@ -3,12 +3,15 @@
 The parsed stream is joined with itself on ``(patient, group, time bucket, name)``
 with the time-range condition ``a.ts <= b.ts <= a.ts + within``. Both sides carry a
 watermark ``lateness`` behind the largest event time seen, so Spark drops join state
-older than about ``within + lateness``. Copies of one record are merged within the
-watermark first. A record is dropped as late once its time is more than ``lateness``
-behind the watermark fixed by the batch before the previous one (Spark's rule for
-chained stateful operators), so a pair is lost only when a record is at least that
-late; read in one micro-batch, the result equals the batch pairs. Each pair is appended once; the file sink's commit log makes that
-hold across restarts.
+older than about ``within + lateness``. Copies of one record yield the same pair, so
+pairs are merged within the watermark after the join, which keeps that state as
+small as the number of pairs.
+
+A record is dropped as late once its time is more than ``lateness`` behind the
+watermark fixed by the batch before the previous one (Spark's rule for chained
+stateful operators), so a pair is lost only when a record is at least that late;
+read in one micro-batch, the result equals the batch pairs. Each pair is appended
+once; the file sink's commit log makes that hold across restarts.
 """
 
 from __future__ import annotations
@@ -39,8 +42,7 @@ def duplicate_prescription_stream(rx: DataFrame, synonyms: DataFrame, *, id_col:
     window_us = within_s * 1_000_000
     usable = (rx.where(F.col("error").isNull() & F.col(ts_col).isNotNull()
                        & F.col(patient_col).isNotNull() & F.col("drug").isNotNull())
-              .withWatermark(ts_col, lateness)
-              .dropDuplicatesWithinWatermark(key))
+              .withWatermark(ts_col, lateness))
     sets = bounded_broadcast(synonym_sets(synonyms).select(
         F.col("drug").alias("_name"), "drug_group", F.col("synonyms").alias("_names")),
         bound=synonyms)
@@ -64,10 +66,14 @@ def duplicate_prescription_stream(rx: DataFrame, synonyms: DataFrame, *, id_col:
                  & (F.col("_b_ts") >= F.col("_a_ts"))
                  & (F.col("_b_ts") <= F.col("_a_ts") + F.expr(f"INTERVAL {within_s} SECONDS"))
                  & ((F.col("_b_ts") > F.col("_a_ts")) | (F.col("_a_tie") < F.col("_b_tie"))))
-    pairs = a.join(b, condition, "inner")
+    # Copies of a record pair identically, so repeated pairs are merged here, on the
+    # few pairs rather than on every record of both join sides. Only the later
+    # record's time is kept as the pair's event time.
     gap = F.unix_micros(F.col("_b_ts")) - F.unix_micros(F.col("_a_ts"))
-    return pairs.select(
+    pairs = a.join(b, condition, "inner").select(
         F.col("_a_patient").alias(patient_col), F.col("_a_group").alias("drug_group"),
         F.col("_a_id").alias("first_msg_id"), F.col("_a_drug").alias("first_drug"),
         F.col("_b_id").alias("second_msg_id"), F.col("_b_drug").alias("second_drug"),
-        F.floor(gap / F.lit(1_000_000)).cast("long").alias("gap_seconds"))
+        F.floor(gap / F.lit(1_000_000)).cast("long").alias("gap_seconds"), "_b_ts")
+    return (pairs.dropDuplicatesWithinWatermark(["first_msg_id", "second_msg_id"])
+            .drop("_b_ts"))
