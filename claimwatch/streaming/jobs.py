@@ -7,6 +7,7 @@ after a restart. Sinks are exactly-once: the file sink's commit log, or a
 
 from __future__ import annotations
 
+import decimal
 import math
 from collections.abc import Callable
 
@@ -170,7 +171,9 @@ def live_claims_report(received: str, stats: str, report: str, k: float = 1.0
             flagged = rows.where(F.lit(False))
         else:
             n, s, ss = totals["n"], totals["s"], totals["ss"]
-            variance = max((ss - s * s / n) / n, 0)
+            # Exact decimal arithmetic, with room for the square of a large sum.
+            with decimal.localcontext(prec=60):
+                variance = max((ss - s * s / n) / n, 0)
             threshold = float(s) / n + k * float(variance) ** 0.5
             flagged = rows.where((F.col("amount_band") >= lowest_band(threshold))
                                  & (amount > F.lit(threshold)))
