@@ -140,3 +140,18 @@ def test_hot_patient_stream_equals_batch(spark, scratch):
     batch_rx = parse_prescriptions(spark.read.parquet(inbox))
     batch = Counter(tuple(r) for r in duplicate_prescriptions(batch_rx, synonyms).collect())
     assert streamed == batch and sum(batch.values()) > 600
+
+
+def test_live_report_resumes_after_a_stop(spark, data_dir, scratch):
+    claims = spark.read.parquet(f"{data_dir}/odd/claims.parquet")
+    inbox = f"{scratch}/inbox"
+    parts = [claims.where(F.pmod(F.hash("id", "patient_id"), F.lit(2)) == i) for i in range(2)]
+    for part in parts:
+        part.write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(CLAIMS).parquet(inbox)
+        jobs.run_to_end(jobs.suspicious_claims_stream(stream, f"{scratch}/checkpoint", scratch,
+                                                      available_now=True))
+    live = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/report").collect())
+    batch = Counter(tuple(r) for r in claim_ops.suspicious_claims(claims).collect())
+    assert live == batch
+    assert spark.read.parquet(f"{scratch}/stats").select("batch_id").distinct().count() == 2
