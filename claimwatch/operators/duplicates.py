@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from claimwatch.functions.joins import bounded_broadcast
 from claimwatch.operators.synonyms import accepted_synonyms
+from claimwatch.session import materialize
 
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
@@ -55,8 +56,9 @@ def duplicate_pairs(rx: DataFrame, synonyms: DataFrame, *, id_col: str, ts_col:
 
     Output: patient, drug_group, ``{first}{id_name}``, ``{first}drug``,
     ``{second}{id_name}``, ``{second}drug``, gap_seconds (whole seconds, floored).
-    ``tie_col`` orders rows with equal times (``id_col`` by default). Rows must be
-    one per identity; merge copies before calling.
+    ``tie_col`` orders rows with equal times (``id_col`` by default). Rows that
+    repeat an identity must be whole copies; they are merged here. Calling this runs
+    one job, which writes the keyed rows to the shared checkpoint folder.
 
     Time is cut into buckets one window wide, so a later row lies in the earlier
     row's bucket or the next. The names present in each ``(patient, group, bucket)``
@@ -70,11 +72,18 @@ def duplicate_pairs(rx: DataFrame, synonyms: DataFrame, *, id_col: str, ts_col:
     tie = tie_col or id_col
     usable = rx.where(F.col(ts_col).isNotNull() & F.col(patient_col).isNotNull()
                       & F.col(drug_col).isNotNull())
-    rows = (with_drug_group(usable, synonyms, drug_col)
+    # One shuffle places rows by (patient, group, bucket). Copies of a row are
+    # identical, so they share a partition and merge there. The rows are read three
+    # times below, so they are computed once into the shared checkpoint folder, which
+    # keeps their partitioning: the names gathered per key and the first join need
+    # no further shuffle of them.
+    rows = materialize(with_drug_group(usable, synonyms, drug_col)
             .select(F.col(patient_col).alias("_patient"), "drug_group",
                     F.col(drug_col).alias("_drug"), F.col(id_col).alias("_id"),
                     F.unix_micros(F.col(ts_col)).alias("_us"), F.col(tie).alias("_tie"))
-            .withColumn("_bucket", time_bucket(F.col("_us"), window_us)))
+            .withColumn("_bucket", time_bucket(F.col("_us"), window_us))
+            .repartition("_patient", "drug_group", "_bucket")
+            .distinct())
     present = rows.groupBy("_patient", "drug_group", "_bucket").agg(
         F.collect_set("_drug").alias("_names"))
     # Names in bucket k matter to earlier rows of bucket k and of bucket k - 1.
@@ -104,7 +113,8 @@ def duplicate_prescriptions(prescriptions: DataFrame, synonyms: DataFrame,
                             within="1 hour") -> DataFrame:
     """Pairs among parsed prescriptions (msg_id, event_ts, patient_id, drug, error).
 
-    Only messages with a null error and a known event time take part.
+    Only messages with a null error and a known event time take part. Copies of a
+    message may be passed unmerged.
     """
     usable = prescriptions.where(F.col("error").isNull())
     return duplicate_pairs(usable, synonyms, id_col="msg_id", ts_col="event_ts", within=within)
@@ -112,6 +122,6 @@ def duplicate_prescriptions(prescriptions: DataFrame, synonyms: DataFrame,
 
 def duplicate_orders(orders: DataFrame, synonyms: DataFrame, within="1 hour") -> DataFrame:
     """Pairs among pharmacy orders; repeated rows of one order_id count once."""
-    once = orders.select("order_id", "ordered_at", "patient_id", "drug").distinct()
-    return duplicate_pairs(once, synonyms, id_col="order_id", ts_col="ordered_at",
-                           within=within, id_name="order_id")
+    return duplicate_pairs(orders.select("order_id", "ordered_at", "patient_id", "drug"),
+                           synonyms, id_col="order_id", ts_col="ordered_at", within=within,
+                           id_name="order_id")

@@ -18,7 +18,10 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def duplicate_prescriptions_job(spark: SparkSession, base_dir: str,
                                 within: str = "1 hour") -> DataFrame:
-    rx = parse_prescriptions(_table(spark, base_dir, "hl7_archive"))
+    # Copies of a message are merged inside the pairing, so the parse is not merged
+    # (and shuffled) on its own first.
+    rx = ops_messages.parsed(_table(spark, base_dir, "hl7_archive")).select(
+        "msg_id", "event_ts", "patient_id", "drug", "error")
     return duplicates.duplicate_prescriptions(rx, _table(spark, base_dir, "drug_synonyms"),
                                               within)
 
