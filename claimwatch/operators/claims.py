@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwatch.functions.amounts import format_amount
+from claimwatch.functions.joins import bounded_broadcast
 from claimwatch.schemas import AMOUNT
+from claimwatch.session import materialize
 
 CLAIM_COLUMNS = ("id", "patient_id", "amount", "created_at")
 REPORT_COLUMNS = ("id", "patient_id", "amt", "flagged")
@@ -104,14 +106,19 @@ def claim_violations(claims: DataFrame) -> DataFrame:
     every row of an id that occurs more than once gets ``duplicate_id``. A null
     created_at is fine, since the table supplies a default.
 
-    Repeated ids are found with a partially aggregated count per id, joined back to
-    the rows. Rows with a null id skip the join, so they never gather in one task;
-    a hot id is split by adaptive skew-join handling on the preserved side.
+    Repeated ids are found with a partially aggregated count per id over the id
+    column alone, computed once into the shared checkpoint folder (calling this runs
+    that job). When they are few, as in a table that mostly keeps its key, they are
+    broadcast and the claims are labelled where they are read, without a shuffle;
+    otherwise the join shuffles on id and adaptive skew handling splits a hot id on
+    the preserved side. Rows with a null id skip the join, so they never gather in
+    one task.
     """
     keyed = claims.where(F.col("id").isNotNull())
-    repeated = (keyed.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
-                .where(F.col("_rows") > 1).select("id", F.lit(True).alias("_repeated")))
-    labelled = (keyed.join(repeated, "id", "left")
+    repeated = materialize(keyed.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+                           .where(F.col("_rows") > 1)
+                           .select("id", F.lit(True).alias("_repeated")))
+    labelled = (keyed.join(bounded_broadcast(repeated), "id", "left")
                 .unionByName(claims.where(F.col("id").isNull())
                              .withColumn("_repeated", F.lit(None).cast("boolean"))))
     violation = (F.when(F.col("id").isNull(), "null_id")
