@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwatch.functions.hashing import is_marked
+from claimwatch.functions.joins import bounded_broadcast
 from claimwatch.operators.claims import claim_threshold
 from claimwatch.operators.duplicates import duplicate_prescriptions
 from claimwatch.operators.messages import merge_copies, parse_prescriptions, with_alias
@@ -96,10 +97,12 @@ def planted_copy_recall(planted_messages: DataFrame, rx: DataFrame, pairs: DataF
     """Count planted copies whose original parses cleanly, and those paired with it."""
     originals = (rx.where(F.col("error").isNull() & F.col("event_ts").isNotNull())
                  .select(F.col("msg_id").alias("_orig")))
-    copies = (planted_messages.where(F.col("injected"))
-              .select(F.col("msg_id").alias("_copy"),
-                      (F.col("msg_id") - COPY_ID_OFFSET).alias("_orig"))
-              .join(originals, "_orig", "left_semi"))
+    # About one message in 512 is planted, so the copies are broadcast (after a size
+    # check) and the parsed messages are matched where they are read.
+    planted = (planted_messages.where(F.col("injected"))
+               .select(F.col("msg_id").alias("_copy"),
+                       (F.col("msg_id") - COPY_ID_OFFSET).alias("_orig")))
+    copies = originals.join(bounded_broadcast(planted), "_orig").select("_orig", "_copy")
     matched = pairs.select(F.col(first_col).alias("_orig"), F.col(second_col).alias("_copy"))
     found = copies.join(matched.distinct(), ["_orig", "_copy"], "left_semi")
     totals = copies.agg(F.count(F.lit(1)).alias("planted")).select(
