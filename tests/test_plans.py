@@ -30,3 +30,15 @@ def test_snapshot_cutoff_reaches_the_scan(spark, data_dir):
 def test_synonym_lookup_is_broadcast(spark, data_dir):
     df = synonyms.order_synonyms_job(spark, f"{data_dir}/sf0.001")
     assert "BroadcastHashJoin" in plan_text(df) or "BroadcastExchange" in plan_text(df)
+
+
+def test_violation_labels_do_not_shuffle_the_claims(spark, data_dir):
+    text = plan_text(claims.claim_violations_job(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning(id" not in text
+
+
+def test_pair_rows_are_keyed_once(spark, data_dir):
+    text = plan_text(detection.duplicate_orders_job(spark, f"{data_dir}/sf0.001"))
+    assert "Exchange hashpartitioning(order_id" not in text
+    assert text.count("FileScan parquet") + text.count("Scan parquet") <= 2
