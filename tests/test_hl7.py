@@ -129,3 +129,12 @@ def test_unicode_line_separators_are_text(spark):
     text = f"NTE|1||see\u2028PID||9999999\rPID||0000042\rRXE|1|9^Norco 5MG"
     row = ops.parse_prescriptions(messages_df(spark, [text, "|" + text.replace(CR, LF + "       |")])).collect()
     assert {(r.patient_id, r.drug) for r in row} == {("0000042", "Norco")}
+
+
+def test_rewrite_never_reaches_a_later_rxe(spark):
+    # A made-up message whose first RXE has no drug component and whose second has one.
+    text = f"PID||0000042{CR}RXE|1|100001|40{CR}RXE|2|9^Adolor 5MG"
+    df = messages_df(spark, [text, "|" + text.replace(CR, LF + "       |")])
+    got = [r.v for r in df.select(hl7.replace_first_drug(F.col("value"), F.lit("Hycetol")).alias("v"))
+           .orderBy("msg_id").collect()]
+    assert got == [text, "|" + text.replace(CR, LF + "       |")]
