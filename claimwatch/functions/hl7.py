@@ -120,8 +120,13 @@ def strip_delimiters(value: Column) -> Column:
 
 
 def hl7_timestamp(ts: Column) -> Column:
-    """Timestamp as HL7 ``yyyyMMddHHmmss`` in UTC, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyyyMMddHHmmss")
+    """Timestamp as HL7 ``yyyyMMddHHmmss`` in UTC, whatever the session time zone.
+
+    The UTC wall time is taken as a zone-free timestamp and written as text, never
+    passed back through the session zone, where a daylight-saving gap would move it.
+    """
+    utc_text = F.convert_timezone(None, F.lit("UTC"), ts).cast("string")
+    return F.regexp_replace(F.substring(utc_text, 1, 19), "[^0-9]", "")
 
 
 def fill_template(template: str, msg_id: Column, ts: Column, patient: Column,

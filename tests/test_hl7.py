@@ -138,3 +138,18 @@ def test_rewrite_never_reaches_a_later_rxe(spark):
     got = [r.v for r in df.select(hl7.replace_first_drug(F.col("value"), F.lit("Hycetol")).alias("v"))
            .orderBy("msg_id").collect()]
     assert got == [text, "|" + text.replace(CR, LF + "       |")]
+
+
+def test_hl7_time_is_utc_in_any_session_zone(spark):
+    from datetime import datetime, timezone
+
+    # 02:25:50 UTC on this date falls in New York's daylight-saving gap as wall time.
+    instant = datetime(2026, 3, 8, 2, 25, 50, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(hl7.hl7_timestamp(F.col("ts"))).first()[0] == "20260308022550", zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
