@@ -19,6 +19,7 @@ from claimwatch.llm import (
     line_dedup,
     near_dedup,
     quality,
+    substring_dedup,
 )
 from claimwatch.sources.tables import read_table
 
@@ -80,3 +81,8 @@ def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, its perplexity and whether its language's threshold accepts it."""
     return quality.quality_scores(read_table(spark, base_dir, "documents"), trusted_documents(spark, base_dir))
+
+
+def repeated_strings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, how much of it repeats earlier text, and a digest of the rest."""
+    return substring_dedup.repeated_strings(read_table(spark, base_dir, "documents"))
