@@ -1,8 +1,9 @@
 """Expensive-claim detection and claim-table hygiene.
 
 A claim is suspicious when its amount is strictly above ``mean + k * stddev_pop`` of all
-non-null amounts. The mean is the exact decimal average, so a table of equal amounts
-flags nothing (a double average can land just below the common value and flag all).
+non-null amounts. The mean is an exact decimal average, and amounts are compared with the
+threshold in whole cents, so a table of equal amounts flags nothing (a double can land
+just below the common value and flag all).
 Outliers count towards their own threshold, and repeated rows count each time.
 
 Plan shape: a partial+final hash aggregate over the amount column alone gives the
@@ -56,9 +57,9 @@ def claim_stats(claims: DataFrame) -> DataFrame:
 
 
 def _mean() -> Column:
-    # The decimal sum is exact; one division rounds it to the nearest double, so
-    # equal amounts give a mean equal to each of them.
-    return F.sum("amount").cast("double") / F.count("amount")
+    # Divided as decimals and only then rounded to a double, so equal amounts give a
+    # mean equal to each of them.
+    return (F.sum("amount").cast("decimal(38,18)") / F.count("amount")).cast("double")
 
 
 def _threshold_expr(k: float) -> Column:
@@ -74,12 +75,15 @@ def above_threshold(claims: DataFrame, threshold: DataFrame | float) -> DataFram
     """Rows whose amount is strictly above the threshold; null amounts are dropped.
 
     ``threshold`` is a number or a one-row DataFrame with a ``threshold`` column. A
-    frame becomes a scalar subquery: it is computed once, before the claims scan,
-    and the filter runs as the claims are read.
+    frame becomes a scalar subquery: it is computed once, before the claims scan.
+    Amounts are whole cents, so the threshold is cut to cents and compared as a decimal,
+    which lets the filter reach the scan. The rounding before the cut removes the last
+    digits of a double, which would put 0.78 at 0.7799999999999999.
     """
     limit = threshold.select("threshold").scalar() if isinstance(threshold, DataFrame) \
         else F.lit(threshold)
-    return claims.where(F.col("amount") > limit)
+    cents = F.floor(limit.cast("decimal(30,8)"), F.lit(2)).cast(AMOUNT)
+    return claims.where(F.col("amount") > cents)
 
 
 def order_by_amount(claims: DataFrame) -> DataFrame:

@@ -113,3 +113,18 @@ def test_report_does_not_depend_on_partitioning(spark, data_dir):
     one = [tuple(r) for r in ops.suspicious_claims(claims.repartition(1)).collect()]
     many = [tuple(r) for r in ops.suspicious_claims(claims.repartition(11, "patient_id")).collect()]
     assert one == many and len(one) > 0
+
+
+@pytest.mark.parametrize("amounts", [["0.78"] * 3, ["3.37"] * 3, ["19.99"] * 1000, ["0.01", "16.51"], ["0.07", "1.13"] * 5])
+def test_equal_amounts_and_even_pairs_flag_nothing(spark, amounts):
+    from decimal import Decimal
+
+    claims = spark.createDataFrame([(i, 1, Decimal(a), None) for i, a in enumerate(amounts)],
+                                   "id long, patient_id long, amount decimal(18,2), created_at timestamp")
+    assert ops.suspicious_claims(claims).count() == 0
+
+
+def test_amount_filter_reaches_the_scan(spark, data_dir):
+    claims = spark.read.parquet(f"{data_dir}/odd/claims.parquet")
+    plan = ops.above_threshold(claims, 100.0)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(amount,100.00)" in plan
