@@ -122,10 +122,11 @@ def strip_delimiters(value: Column) -> Column:
 def hl7_timestamp(ts: Column) -> Column:
     """Timestamp as HL7 ``yyyyMMddHHmmss`` in UTC, whatever the session time zone.
 
-    The UTC wall time is taken as a zone-free timestamp and written as text, never
-    passed back through the session zone, where a daylight-saving gap would move it.
+    The UTC wall time is counted from the epoch without a zone, so it never passes
+    through the session zone, where a clock change would move it.
     """
-    utc_text = F.convert_timezone(None, F.lit("UTC"), ts).cast("string")
+    since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts))
+    utc_text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch).cast("string")
     return F.regexp_replace(F.substring(utc_text, 1, 19), "[^0-9]", "")
 
 
@@ -146,16 +147,19 @@ def fill_template(template: str, msg_id: Column, ts: Column, patient: Column,
 
 # Locating RXE-2.2 of the first RXE segment in raw text, for in-place rewriting.
 # Group 1 runs from the start of the text to the start of the drug name; no earlier
-# line may begin an RXE segment. The feed dialect also allows wraps inside RXE-1
-# and RXE-2.1.
-_FEED_WRAP = r"\r?\n[ \t]*\|(?![A-Z][A-Z0-9]{2}(?:\||[\r\n]|\z))"
+# line may begin an RXE segment. In the feed dialect a line break, with the next line's
+# indentation and pipe if it has them, is a wrap unless a segment header follows; wraps
+# may lie anywhere in RXE-1, RXE-2 and the drug name. Fields are matched as runs of text
+# between wraps, never character by character, so their length is no limit.
+_FEED_LINE = r"(?:\r\n?+|\n)(?:[ \t]*\|)?+"
+_FEED_WRAP = rf"{_FEED_LINE}(?![A-Z][A-Z0-9]{{2}}(?:\||[\r\n]|\z))"
 _STANDARD_RXE_DRUG = (
     r"\A((?:(?![\r\n]RXE)[\s\S])*?(?:\A|[\r\n])RXE[^|\r\n]*\|[^|\r\n]*\|[^|^\r\n]*\^)"
     r"[A-Za-z]+")
 _FEED_RXE_DRUG = (
-    r"\A((?:(?![\r\n][ \t]*\|RXE(?:\||[\r\n]|\z))[\s\S])*?(?:\A|[\r\n])[ \t]*\|RXE\|"
-    rf"(?:[^|\r\n]|{_FEED_WRAP})*\|(?:[^|^\r\n]|{_FEED_WRAP})*\^(?:{_FEED_WRAP})?)"
-    r"[A-Za-z]+")
+    rf"\A((?:(?!{_FEED_LINE}RXE(?:\||[\r\n]|\z))[\s\S])*?(?:\A[ \t]*\||{_FEED_LINE})RXE"
+    rf"\|[^|\r\n]*+(?:{_FEED_WRAP}[^|\r\n]*+)*+\|[^|^\r\n]*+(?:{_FEED_WRAP}[^|^\r\n]*+)*+\^(?:{_FEED_WRAP})*+)"
+    rf"[A-Za-z]+(?:{_FEED_WRAP}[A-Za-z]+)*+")
 
 
 def replace_first_drug(value: Column, new_name: Column) -> Column:

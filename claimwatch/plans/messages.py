@@ -11,18 +11,14 @@ from claimwatch.schemas import MESSAGES
 from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table
 
-# An HL7 2.3 RDE pharmacy order with placeholders for the order's values; segments
-# are separated by CR. PID-2 and PID-3 carry the patient key, RXE-2.2 starts with
-# the drug name and a space.
+# A minimal HL7 2.3 pharmacy order with placeholders for the order's values; segments
+# are separated by CR. PID-2 carries the patient key, RXE-2.2 starts with the drug name
+# and a space.
 DEFAULT_TEMPLATE = "\r".join([
-    "MSH|^~\\&|RX_FEED|Example Clinic|||{ts}||RDE|{msg_id}|P|2.3",
-    "EVN||{ts}",
-    "PID||{patient_id}|{patient_id}||SAMPLE^PAT||19700101|U",
-    "OBX|1|ST|1010.3^Height||070|Inches",
-    "OBX|2|ST|1010.1^Body Weight||170.00|pounds",
-    "ORC|XO|{msg_id}",
-    "RXE|1^BID&0800,2000|100001^{drug} 40MG TAB(BRANDX)|40||MG|EACH",
-    "RXR|^PO",
+    "MSH|^~\\&|CLAIMWATCH||||{ts}||RDE^O01|{msg_id}|P|2.3",
+    "PID||{patient_id}",
+    "ORC|NW|{msg_id}",
+    "RXE||{msg_id}^{drug} ORDERED",
 ])
 
 
@@ -204,15 +200,10 @@ RENDER_MESSAGES_SQL = """
 WITH o AS (SELECT DISTINCT order_id, ordered_at, patient_id, drug FROM rx_orders
            WHERE drug IS NOT NULL)
 SELECT order_id AS msg_id, ordered_at AS event_ts,
-       'MSH|^~\\&|RX_FEED|Example Clinic|||' || strftime(ordered_at, '%Y%m%d%H%M%S')
-       || '||RDE|' || order_id::VARCHAR || '|P|2.3' || chr(13)
-       || 'EVN||' || strftime(ordered_at, '%Y%m%d%H%M%S') || chr(13)
-       || 'PID||' || printf('%07d', patient_id) || '|' || printf('%07d', patient_id)
-       || '||SAMPLE^PAT||19700101|U' || chr(13)
-       || 'OBX|1|ST|1010.3^Height||070|Inches' || chr(13)
-       || 'OBX|2|ST|1010.1^Body Weight||170.00|pounds' || chr(13)
-       || 'ORC|XO|' || order_id::VARCHAR || chr(13)
-       || 'RXE|1^BID&0800,2000|100001^' || drug || ' 40MG TAB(BRANDX)|40||MG|EACH' || chr(13)
-       || 'RXR|^PO' AS value
+       'MSH|^~\\&|CLAIMWATCH||||' || strftime(ordered_at, '%Y%m%d%H%M%S')
+       || '||RDE^O01|' || order_id::VARCHAR || '|P|2.3' || chr(13)
+       || 'PID||' || printf('%07d', patient_id) || chr(13)
+       || 'ORC|NW|' || order_id::VARCHAR || chr(13)
+       || 'RXE||' || order_id::VARCHAR || '^' || drug || ' ORDERED' AS value
 FROM o
 """

@@ -10,12 +10,12 @@ CR, LF = "\r", "\n"
 
 # Made-up message fragments for the test, with the record each must parse to.
 PARSE_CASES = [
-    (f"PID||0000042^^^2^ID 1|777{CR}RXE|1|9^Norco 5MG(BRANDX)", "0000042", "Norco", "BRANDX", None),
+    (f"PID||0000042^X|777{CR}RXE|1|9^Norco 5MG(EXBRAND)", "0000042", "Norco", "EXBRAND", None),
     (f"PID|||777{CR}RXE|1|9^Norco 5MG", "777", "Norco", None, None),
     ("RXE|1|9^Norco 5MG", None, "Norco", None, "missing_patient_id"),
     ("PID||0000042", "0000042", None, None, "missing_drug"),
-    (f"PID||0000042{CR}RXE||(BRANDX)|40", "0000042", None, "BRANDX", "missing_drug"),
-    ("ADT||x||^^^1^^|||&~", None, None, None, "missing_patient_id"),
+    (f"PID||0000042{CR}RXE||(EXBRAND)|40", "0000042", None, "EXBRAND", "missing_drug"),
+    ("ADT|1|a^b", None, None, None, "missing_patient_id"),
     ("", None, None, None, "empty_message"),
     (" \t\r\n", None, None, None, "empty_message"),
     (None, None, None, None, "empty_message"),
@@ -37,21 +37,21 @@ def test_parse_cases(spark):
 
 # A made-up pharmacy order for the test, in the standard CR-separated form.
 STANDARD = CR.join([
-    "MSH|^~\\&|RX_FEED|Example Clinic|||20260101120000||RDE|7|P|2.3",
-    "PID||0004242|0004242||SAMPLE^PAT||19700101|U",
-    "RXE|1^BID&0800,2000|100001^Adolor 40MG TAB(BRANDX)|40||MG|EACH",
-    "NTE|1||SEE \\T\\ CHART",
+    "MSH|^~\\&|TESTS||||20260101120000||RDE^O01|7|P|2.3",
+    "PID||0004242|||Doe^Kim||20010203",
+    "RXE||55^Adolor CAPSULE(EXBRAND)|2",
+    "NTE|1||A \\T\\ B",
 ]) + CR
 
 # The same message in the feed dialect: LF line ends, a leading pipe, indentation
 # from the second line on, and wraps inside PID-7 and RXE-2.
 FEED = LF.join([
-    "|MSH|^~\\&|RX_FEED|Example Clinic|||20260101120000||RDE|7|P|2.3",
-    "       |PID||0004242|0004242||SAMPLE^PAT||19700",
-    "       |101|U",
-    "       |RXE|1^BID&0800,2000|100001^Adolor 40MG TAB",
-    "       |(BRANDX)|40||MG|EACH",
-    "       |NTE|1||SEE \\T\\ CHART",
+    "|MSH|^~\\&|TESTS||||20260101120000||RDE^O01|7|P|2.3",
+    "       |PID||0004242|||Doe^Kim||2001",
+    "       |0203",
+    "       |RXE||55^Adolor CAPSULE",
+    "       |(EXBRAND)|2",
+    "       |NTE|1||A \\T\\ B",
 ])
 
 
@@ -63,7 +63,7 @@ def test_both_dialects_give_identical_segments(spark):
         by_msg.setdefault(r.msg_id, []).append((r.seg_pos, r.seg_type, r.segment, tuple(r.fields)))
     assert by_msg[0] == by_msg[1] == by_msg[2]
     assert [s[1] for s in by_msg[0]] == ["MSH", "PID", "RXE", "NTE"]
-    assert by_msg[0][2][3][2] == "100001^Adolor 40MG TAB(BRANDX)"
+    assert by_msg[0][2][3][2] == "55^Adolor CAPSULE(EXBRAND)"
 
 
 def test_normalize_is_idempotent_and_dialect_free(spark):
@@ -108,12 +108,12 @@ def test_render_then_parse_returns_inputs(spark):
 @pytest.mark.parametrize("dialect", ["standard", "feed"])
 def test_alias_rewrites_only_the_first_rxe_drug(spark, dialect):
     # A made-up order whose patient name and note contain the drug's name as well.
-    text = (STANDARD if dialect == "standard" else FEED).replace("SAMPLE^PAT", "Adolor^PAT")
-    text = text.replace("SEE \\T\\ CHART", "Adolor") + CR + "RXE|2|9^Adolor 5MG"
+    text = (STANDARD if dialect == "standard" else FEED).replace("Doe^Kim", "Adolor^Kim")
+    text = text.replace("A \\T\\ B", "Adolor") + CR + "RXE|2|9^Adolor 5MG"
     synonyms = spark.createDataFrame([("Adolor", "g"), ("Hycetol", "g")], "drug string, drug_group string")
     row = ops.alias_rewritten_messages(messages_df(spark, [text]), synonyms).first()
     assert (row.drug, row.alias) == ("Adolor", "Hycetol")
-    assert row.value == text.replace("100001^Adolor", "100001^Hycetol")
+    assert row.value == text.replace("55^Adolor", "55^Hycetol")
     parsed = ops.parse_prescriptions(messages_df(spark, [row.value])).first()
     assert (parsed.patient_id, parsed.drug) == ("0004242", "Hycetol")
 
@@ -133,7 +133,7 @@ def test_unicode_line_separators_are_text(spark):
 
 def test_rewrite_never_reaches_a_later_rxe(spark):
     # A made-up message whose first RXE has no drug component and whose second has one.
-    text = f"PID||0000042{CR}RXE|1|100001|40{CR}RXE|2|9^Adolor 5MG"
+    text = f"PID||0000042{CR}RXE|1|55|2{CR}RXE|2|9^Adolor 5MG"
     df = messages_df(spark, [text, "|" + text.replace(CR, LF + "       |")])
     got = [r.v for r in df.select(hl7.replace_first_drug(F.col("value"), F.lit("Hycetol")).alias("v"))
            .orderBy("msg_id").collect()]
@@ -143,13 +143,32 @@ def test_rewrite_never_reaches_a_later_rxe(spark):
 def test_hl7_time_is_utc_in_any_session_zone(spark):
     from datetime import datetime, timezone
 
-    # 02:25:50 UTC on this date falls in New York's daylight-saving gap as wall time.
-    instant = datetime(2026, 3, 8, 2, 25, 50, tzinfo=timezone.utc)
-    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    # In New York, 02:25 is skipped on the first date, and 01:30 comes twice on the second.
+    instants = [datetime(2026, 3, 8, 2, 25, 50, tzinfo=timezone.utc),
+                *[datetime(2026, 11, 1, hour, 30, tzinfo=timezone.utc) for hour in (1, 5, 6)]]
+    df = spark.createDataFrame([(instant,) for instant in instants], "ts timestamp")
+    expected = [instant.strftime("%Y%m%d%H%M%S") for instant in instants]
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            assert df.select(hl7.hl7_timestamp(F.col("ts"))).first()[0] == "20260308022550", zone
+            assert [row[0] for row in df.select(hl7.hl7_timestamp(F.col("ts"))).collect()] == expected, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+FEED_ORDERS = {
+    "very long first field": "|PID||0000042\n   |RXE|" + "x" * 100_000 + "|9^Alpha 5MG",
+    "wrap inside the name": "|PID||0000042\n   |RXE|1|9^Al\n   |pha 5MG",
+    "wrap without a pipe": "|PID||0000042\n   |RXE|1|9\n^Al\npha 5MG",
+    "bare carriage returns": "|PID||0000042\r   |RXE|1\r   |2|9^Alpha 5MG\r   |NTE|1||Alpha",
+}
+
+
+@pytest.mark.parametrize("case", FEED_ORDERS)
+def test_feed_orders_parse_to_the_alias_after_rewriting(spark, case):
+    # Made-up orders in the feed dialect.
+    df = messages_df(spark, [FEED_ORDERS[case]])
+    assert ops.parse_prescriptions(df).first().drug == "Alpha"
+    rewritten = df.withColumn("value", hl7.replace_first_drug(F.col("value"), F.lit("Alfa")))
+    assert ops.parse_prescriptions(rewritten).first().drug == "Alfa"
