@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimwatch.session import materialize
 from claimwatch.sources.jdbc import orders_as_claims, read_claims_jdbc, write_claims_jdbc
@@ -27,19 +26,14 @@ def claims_jdbc_append_job(spark: SparkSession, base_dir: str, url: str, table:
                            props: Mapping[str, str], batch_size: int = 1000) -> DataFrame:
     """Append the distinct orders as claims; return the rows the append added.
 
-    The ids present before the write are kept in the shared checkpoint folder, so
-    the rows read back afterwards can be told apart from those already there.
+    The rows present before the write are kept in the shared checkpoint folder, so that
+    those read back afterwards can be told apart from them. The table has no key: a new
+    row counts even where an earlier one has the same id, or equals it altogether.
     """
-    def ids() -> DataFrame:
-        return (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-                .options(**props).load().select(F.col("id").cast("long").alias("id")))
+    def rows() -> DataFrame:
+        return read_claims_jdbc(spark, url, table, props).select("id", "patient_id", "amount")
 
-    before = materialize(ids().distinct())
+    before = materialize(rows())
     write_claims_jdbc(orders_as_claims(read_table(spark, base_dir, "rx_orders")), url, table,
                       props, batch_size)
-    after = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-             .options(**props).load())
-    return (after.select(F.col("id").cast("long").alias("id"),
-                         F.col("patient_id").cast("long").alias("patient_id"),
-                         F.col("amount").cast("decimal(18,2)").alias("amount"))
-            .join(before, "id", "left_anti"))
+    return rows().exceptAll(before)

@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwatch.operators.claims import to_claims
-from claimwatch.schemas import AMOUNT
+from claimwatch.schemas import AMOUNT, CLAIMS
 
 
 def read_claims_jdbc(spark: SparkSession, url: str, table: str, props: Mapping[str, str],
                      fetch_size: int = 1024, partitioning: Mapping | None = None) -> DataFrame:
-    """Scan the four claim columns of ``table``, optionally in parallel id ranges.
+    """Scan the four claim columns of ``table`` as they are, optionally in parallel id ranges.
 
     ``partitioning`` holds ``num_partitions``, ``lower`` and ``upper``: Spark splits
     ``id`` into that many ranges, and the first and last ranges are open, so rows
@@ -29,7 +28,8 @@ def read_claims_jdbc(spark: SparkSession, url: str, table: str, props: Mapping[s
                   .option("numPartitions", partitioning["num_partitions"])
                   .option("lowerBound", partitioning["lower"])
                   .option("upperBound", partitioning["upper"]))
-    return to_claims(reader.load())
+    return reader.load().select(*[F.col(name).try_cast(CLAIMS[name].dataType).alias(name)
+                                  for name in CLAIMS.fieldNames()])
 
 
 def orders_as_claims(orders: DataFrame) -> DataFrame:

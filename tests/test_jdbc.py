@@ -42,7 +42,7 @@ def test_scan_names_the_table_and_splits_on_id(spark):
     assert reader.options["fetchsize"] == 1024 and reader.options["user"] == "reader"
     got = [(r.id, r.patient_id, r.amount) for r in out.collect()]
     assert got[0] == (1, 42, Decimal("12.50")) and got[1][0] is None and got[1][2] is None
-    assert out.where("created_at IS NULL").count() == 0
+    assert out.where("created_at IS NULL").count() == 1
 
 
 def test_orders_become_one_claim_each(spark, data_dir):
