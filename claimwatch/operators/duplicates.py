@@ -27,10 +27,10 @@ from claimwatch.session import materialize
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
-def window_seconds(within) -> int:
-    """``within`` as whole seconds: a number of seconds, or text such as ``"1 hour"``."""
+def window_seconds(within) -> float:
+    """``within`` in seconds: a number of seconds, or text such as ``"1 hour"``."""
     if isinstance(within, (int, float)):
-        return int(within)
+        return within
     match = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day)s?\s*", str(within).lower())
     if not match:
         raise ValueError(f"unsupported window {within!r}; use e.g. '45 minutes' or '1 hour'")
@@ -68,21 +68,19 @@ def duplicate_pairs(rx: DataFrame, synonyms: DataFrame, *, id_col: str, ts_col:
     rows with different names that are close in time, so its work follows the pairs
     found: a patient with many refills of one name adds no comparisons.
     """
-    window_us = window_seconds(within) * 1_000_000
+    window_us = round(window_seconds(within) * 1_000_000)
     tie = tie_col or id_col
     usable = rx.where(F.col(ts_col).isNotNull() & F.col(patient_col).isNotNull()
                       & F.col(drug_col).isNotNull())
-    # One shuffle places rows by (patient, group, bucket). Copies of a row are
-    # identical, so they share a partition and merge there. The rows are read three
-    # times below, so they are computed once into the shared checkpoint folder, which
-    # keeps their partitioning: the names gathered per key and the first join need
-    # no further shuffle of them.
+    # Copies of a row are identical. They merge before they are shuffled, and the rows
+    # are spread by all their columns, so a bulk import with one time fills no single
+    # task. The rows are read three times below, so they are computed once into the
+    # shared checkpoint folder.
     rows = materialize(with_drug_group(usable, synonyms, drug_col)
             .select(F.col(patient_col).alias("_patient"), "drug_group",
                     F.col(drug_col).alias("_drug"), F.col(id_col).alias("_id"),
                     F.unix_micros(F.col(ts_col)).alias("_us"), F.col(tie).alias("_tie"))
             .withColumn("_bucket", time_bucket(F.col("_us"), window_us))
-            .repartition("_patient", "drug_group", "_bucket")
             .distinct())
     present = rows.groupBy("_patient", "drug_group", "_bucket").agg(
         F.collect_set("_drug").alias("_names"))
