@@ -35,7 +35,7 @@ def claims_feed_fan_out_job(spark: SparkSession, base_dir: str, mode: str = "kd"
     orders = stream_table(spark, base_dir, "rx_orders", RX_ORDERS)
     writer = fan_out(mode, read_table(spark, base_dir, "drug_synonyms"), template,
                      message_sink=file_sink(f"{out}/topic"),
-                     claim_sink=file_sink(f"{out}/claims"))
+                     claim_sink=file_sink(f"{out}/claims"), sent=f"{out}/sent")
     run_to_end(start_stream(orders, f"{out}/checkpoint", available_now=True,
                             for_each_batch=writer))
     return spark.read.parquet(f"{out}/claims").drop("batch_id")

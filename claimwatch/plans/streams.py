@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwatch.operators.messages import RECORD_ID
 from claimwatch.plans.claims import SUSPICIOUS_CLAIMS_SQL
 from claimwatch.plans.detection import pairs_sql
 from claimwatch.plans.messages import TOPIC_MESSAGES_SQL, parsed_sql
@@ -23,6 +22,9 @@ from claimwatch.streaming import jobs
 from claimwatch.streaming.sinks import read_landed
 
 
+RECORD_ID_DDL = "topic string, partition int, offset long"
+
+
 def _topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_message_stream(spark, "parquet", {}, stream_source_path(base_dir, "hl7_topic"))
 
@@ -34,7 +36,7 @@ def message_stream_preview_job(spark: SparkSession, base_dir: str,
     query = jobs.preview_stream(_topic_stream(spark, base_dir), f"{out}/checkpoint",
                                 available_now=True, archive=f"{out}/records")
     jobs.run_to_end(query)
-    return read_landed(spark, f"{out}/records").select(*RECORD_ID, "value")
+    return read_landed(spark, f"{out}/records", f"{RECORD_ID_DDL}, value string")
 
 
 def prescription_stream_job(spark: SparkSession, base_dir: str,
@@ -43,7 +45,7 @@ def prescription_stream_job(spark: SparkSession, base_dir: str,
     rx = jobs.prescription_stream(_topic_stream(spark, base_dir))
     jobs.run_to_end(jobs.start_stream(rx, f"{out}/checkpoint", available_now=True,
                                       for_each_batch=jobs.record_sink(f"{out}/rx")))
-    return read_landed(spark, f"{out}/rx")
+    return read_landed(spark, f"{out}/rx", rx.schema)
 
 
 def topic_archive_job(spark: SparkSession, base_dir: str,
@@ -52,7 +54,7 @@ def topic_archive_job(spark: SparkSession, base_dir: str,
     jobs.run_to_end(jobs.start_stream(_topic_stream(spark, base_dir), f"{out}/checkpoint",
                                       available_now=True,
                                       for_each_batch=jobs.record_sink(f"{out}/archive")))
-    return read_landed(spark, f"{out}/archive").select(*TOPIC_RECORDS.fieldNames())
+    return read_landed(spark, f"{out}/archive", TOPIC_RECORDS)
 
 
 def duplicate_prescription_alerts_job(spark: SparkSession, base_dir: str,
@@ -62,7 +64,7 @@ def duplicate_prescription_alerts_job(spark: SparkSession, base_dir: str,
                                                 read_table(spark, base_dir, "drug_synonyms"))
     jobs.run_to_end(jobs.start_stream(alerts, f"{out}/checkpoint", path=f"{out}/alerts",
                                       available_now=True))
-    return spark.read.parquet(f"{out}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
 
 
 def suspicious_claims_stream_job(spark: SparkSession, base_dir: str,

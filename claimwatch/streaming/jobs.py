@@ -20,7 +20,7 @@ from claimwatch.functions import hl7
 from claimwatch.operators import claims as claim_ops
 from claimwatch.operators.messages import RECORD_ID, parsed
 from claimwatch.streaming.duplicates import duplicate_prescription_stream
-from claimwatch.streaming.sinks import append_new_records, replace_batch
+from claimwatch.streaming.sinks import append_new_records, read_batches, replace_batch
 
 DEFAULT_TRIGGER = "2 seconds"
 
@@ -163,20 +163,20 @@ def live_claims_report(received: str, stats: str, report: str, k: float = 1.0
                                      F.sum(amount * amount).alias("ss")), batch_id, stats)
         finally:
             claims.unpersist()
-        totals = (spark.read.parquet(stats).where(F.col("batch_id") <= batch_id)
+        totals = (read_batches(spark, stats, "n long, s decimal(38,2), ss decimal(38,4)").where(F.col("batch_id") <= batch_id)
                   .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
                   .first())
-        rows = spark.read.parquet(received).where(F.col("batch_id") <= batch_id)
+        rows = read_batches(spark, received, claims.schema).where(F.col("batch_id") <= batch_id)
         if not totals["n"]:
             flagged = rows.where(F.lit(False))
         else:
             n, s, ss = totals["n"], totals["s"], totals["ss"]
             # Exact decimal arithmetic, with room for the square of a large sum.
             with decimal.localcontext(prec=60):
-                variance = max((ss - s * s / n) / n, 0)
-            threshold = float(s) / n + k * float(variance) ** 0.5
-            flagged = rows.where((F.col("amount_band") >= lowest_band(threshold))
-                                 & (amount > F.lit(threshold)))
+                variance, mean = max((ss - s * s / n) / n, 0), s / n
+            threshold = float(mean) + k * float(variance) ** 0.5
+            flagged = claim_ops.above_threshold(
+                rows.where(F.col("amount_band") >= lowest_band(threshold)), threshold)
         report_rows = flagged.drop("batch_id", "amount_band")
         claim_ops.claim_report(claim_ops.order_by_amount(report_rows)).write.mode(
             "overwrite").parquet(report)

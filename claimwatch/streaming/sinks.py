@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 # Landed topic records are partitioned by blocks of 2^20 offsets, so a batch compares
@@ -34,6 +35,8 @@ def _earlier_batches(batch: DataFrame, path: str, batch_id: int) -> DataFrame |
         table = batch.sparkSession.read.parquet(path)
     except AnalysisException:
         return None
+    if "batch_id" not in table.columns or BLOCK_COL not in table.columns:
+        return None
     return table.where(F.col("batch_id") < batch_id)
 
 
@@ -76,9 +79,25 @@ def append_new_records(batch: DataFrame, batch_id: int, path: str) -> None:
         fresh.unpersist()
 
 
-def read_landed(spark, path: str) -> DataFrame:
-    """A table written by these sinks, without its partition columns."""
-    return spark.read.parquet(path).drop("batch_id", BLOCK_COL)
+def read_batches(spark, path: str, schema: StructType | str) -> DataFrame:
+    """All batches written to ``path``, with their ``batch_id``; no rows if there are none.
+
+    The schema is given, since a batch without rows leaves no file to infer it from.
+    """
+    empty = spark.createDataFrame([], schema)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return empty.withColumn("batch_id", F.lit(0))
+    return spark.read.schema(StructType([*empty.schema, StructField("batch_id", IntegerType())])).parquet(path)
+
+
+def read_landed(spark, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A table written by these sinks, without its partition columns.
+
+    Give the schema where no row may have landed yet.
+    """
+    table = read_batches(spark, path, schema) if schema else spark.read.parquet(path)
+    return table.drop("batch_id", BLOCK_COL)
 
 
 def replace_batch(batch: DataFrame, batch_id: int, path: str,

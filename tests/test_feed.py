@@ -65,6 +65,18 @@ def test_retried_batch_writes_nothing_twice(spark, scratch):
     assert read_landed(spark, f"{scratch}/topic").count() == 6
 
 
+def test_order_repeated_in_a_later_batch_is_sent_once(spark, scratch):
+    df, _, _ = orders(spark)
+    synonyms = spark.createDataFrame(SYNONYMS, "drug string, drug_group string")
+    for batch in (0, 1, 1):
+        writer = fan_out("kd", synonyms, DEFAULT_TEMPLATE, message_sink=file_sink(f"{scratch}/topic"),
+                         claim_sink=file_sink(f"{scratch}/claims"), sent=f"{scratch}/sent")
+        writer(df.where("order_id % 2 = 0") if batch == 0 else df, batch)
+    claims = read_landed(spark, f"{scratch}/claims")
+    assert claims.count() == claims.select("id").distinct().count() == 5
+    assert read_landed(spark, f"{scratch}/topic").count() == 6
+
+
 def test_message_only_mode_and_marked_batches(spark, scratch):
     df, _, _ = orders(spark)
     synonyms = spark.createDataFrame(SYNONYMS, "drug string, drug_group string")

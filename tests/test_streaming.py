@@ -1,9 +1,11 @@
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwatch.operators import claims as claim_ops
+from claimwatch.plans import streams
 from claimwatch.schemas import CLAIMS, TOPIC_RECORDS
 from claimwatch.sources.topic import read_message_stream
 from claimwatch.streaming import jobs
@@ -155,3 +157,12 @@ def test_live_report_resumes_after_a_stop(spark, data_dir, scratch):
     batch = Counter(tuple(r) for r in claim_ops.suspicious_claims(claims).collect())
     assert live == batch
     assert spark.read.parquet(f"{scratch}/stats").select("batch_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("job", [streams.message_stream_preview_job, streams.prescription_stream_job,
+                                 streams.topic_archive_job, streams.duplicate_prescription_alerts_job,
+                                 streams.suspicious_claims_stream_job])
+def test_empty_sources_give_empty_results(spark, data_dir, scratch, job):
+    for table in ("hl7_topic", "claims", "drug_synonyms"):
+        spark.read.parquet(f"{data_dir}/odd/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    assert job(spark, scratch).count() == 0
