@@ -20,4 +20,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     if df.isStreaming:
         return df
     counted = df if bound is None else bound
-    return F.broadcast(df) if counted.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if counted.count() <= max_rows else df

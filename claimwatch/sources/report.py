@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Replace the report at ``path`` with comma-separated files with a header line.
 
-    ``single_file`` writes one part file, as report readers expect. The rows reach
-    one task only after they are sorted and filtered, and a range-partitioned sort
-    keeps its order through the final merge. An empty frame gives a header-only file.
+    ``single_file`` writes one part file, as report readers expect. That is
+    the price of one file: the flagged rows, already filtered in parallel, are sorted and
+    written by a single task. An empty frame gives a header-only file.
     Running twice on one path succeeds: the second run replaces the first.
     """
     out = df.coalesce(1) if single_file else df
