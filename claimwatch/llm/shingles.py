@@ -21,13 +21,13 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a text column of about SLICE_BYTES each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of a text column of about ``size`` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(int(np.searchsorted(ends, before + SLICE_BYTES, "right")), start + 1)
+        stop = max(int(np.searchsorted(ends, before + size, "right")), start + 1)
         yield texts.slice(start, stop - start)
         start = stop
 

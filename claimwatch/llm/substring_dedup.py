@@ -16,6 +16,7 @@ Comparing every position with the whole corpus is avoided in two steps:
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,11 @@ STRING_BYTES = 100
 ANCHOR_BYTES = 16
 # Different runs of one anchor in one shard (about 140 bytes each).
 SHARD_RUNS = 20_000
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
+# Text whose hashes are held at once; they then fit into a processor's cache.
+SLICE_BYTES = 250_000
+
+SETTLED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("string", pa.binary())])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -44,7 +49,10 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
 
 
 def _runs_of(texts: pa.Array) -> pa.Array:
-    """The runs of each text in one slice: ``anchor, digest, start, strings``."""
+    """The runs of each text in one slice: ``anchor, digest, start, strings, before``.
+
+    ``before`` is the number of bytes from the run's start to its anchor.
+    """
     texts = texts.fill_null("").cast(pa.binary())
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     hashes = _BYTE_HASHES[np.frombuffer(b"".join(texts.to_pylist()), np.uint8)]
@@ -73,21 +81,22 @@ def _runs_of(texts: pa.Array) -> pa.Array:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_ODD, len(hashes) - 1))])
         digest = (sums[start + strings + STRING_BYTES - 1] - sums[start]) * _powers(_INVERSE, len(hashes))[start]
         digest = mixed(digest + (anchor - start).astype(np.uint64) * _BYTE_HASHES[0] + strings.astype(np.uint64))
-        anchor = grams[anchor]
+        before, anchor = anchor - start, grams[anchor]
     else:
-        anchor = digest = np.zeros(0, np.uint64)
+        before, anchor, digest = start, *[np.zeros(0, np.uint64)] * 2
     text = np.searchsorted(ends, start, "right")
     offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
         [pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64)),
-         pa.array(start - begins[text], pa.int64()), pa.array(strings, pa.int64())],
-        ["anchor", "digest", "start", "strings"]))
+         pa.array(start - begins[text], pa.int64()), pa.array(strings, pa.int16()),
+         pa.array(before, pa.int16())],
+        ["anchor", "digest", "start", "strings", "before"]))
 
 
 def _runs(text: Column) -> Column:
-    @F.arrow_udf("array<struct<anchor: long, digest: long, start: long, strings: long>>")
+    @F.arrow_udf("array<struct<anchor: long, digest: long, start: long, strings: short, before: short>>")
     def runs(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_runs_of(part) for part in slices(texts)] or [_runs_of(texts)])
+        return pa.concat_arrays([_runs_of(part) for part in slices(texts, SLICE_BYTES)] or [_runs_of(texts)])
 
     return runs(text)
 
@@ -125,11 +134,32 @@ def suffix_ranks(text: np.ndarray, room: np.ndarray, depth: int = STRING_BYTES)
     return rank
 
 
+def _comparable(rows: list[dict]) -> list[dict]:
+    """The runs that may have a string in common with another run of their anchor.
+
+    Two runs with a common string agree on at least half of what it has around the anchor,
+    before or after it. Where an anchor has other shards, all its runs are needed.
+    """
+    half = (STRING_BYTES - ANCHOR_BYTES) // 2
+    sides = []
+    for row in rows:
+        before, after = row["before"], row["before"] + ANCHOR_BYTES
+        left, right = row["content"][max(before - half, 0):before], row["content"][after:after + half]
+        sides.append(((row["anchor"], left, 0) if len(left) == half else None,
+                      (row["anchor"], right, 1) if len(right) == half else None))
+    seen = Counter(side for pair in sides for side in pair if side)
+    return [row for row, pair in zip(rows, sides, strict=True)
+            if row["shards"] > 1 or any(seen[side] > 1 for side in pair if side)]
+
+
 def _settle(rows: list[dict]) -> pa.RecordBatch:
     """The strings of one shard that repeat earlier ones, as byte ranges of their documents.
 
     Of runs whose anchor has several shards, the other strings are returned with a digest.
     """
+    rows = _comparable(rows)
+    if not rows:
+        return pa.RecordBatch.from_pylist([], SETTLED)
     rows.sort(key=lambda row: (row["doc_id"], row["start"]))
     lengths = np.array([len(row["content"]) for row in rows])
     text = np.frombuffer(b"".join(row["content"] for row in rows), np.uint8)
@@ -153,7 +183,7 @@ def _settle(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[owner[begin]], pa.int64()), pa.array(place[begin], pa.int64()),
          pa.array(place[end] + STRING_BYTES, pa.int64()),
-         pa.array([None] * first.sum() + digests, pa.binary())], ["doc_id", "start", "end", "string"])
+         pa.array([None] * first.sum() + digests, pa.binary())], schema=SETTLED)
 
 
 def _settle_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +204,7 @@ def _removed_strings(texts: DataFrame, work: Workspace) -> DataFrame:
     """Byte ranges ``doc_id, start, end`` that repeat earlier strings; they may overlap."""
     runs = texts.select("doc_id", F.explode(_runs(F.col("text"))).alias("run")).select("doc_id", "run.*")
     kinds = runs.groupBy("anchor", "digest").agg(
-        F.min(F.struct("doc_id", "start", "strings")).alias("first"), F.count("*").alias("copies"))
+        F.min(F.struct("doc_id", "start", "strings", "before")).alias("first"), F.count("*").alias("copies"))
     kinds = work.save(kinds, "kinds")
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
 
@@ -186,11 +216,11 @@ def _removed_strings(texts: DataFrame, work: Workspace) -> DataFrame:
     unsettled = work.save(kinds.join(several, "anchor").select(
         "first.*", "anchor", shards.alias("shards"), F.pmod("digest", shards).alias("shard")), "unsettled")
     by_document = unsettled.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "shards", "shard", "start", "strings")).alias("runs"))
+        F.collect_list(F.struct("anchor", "shards", "shard", "start", "strings", "before")).alias("runs"))
     own = texts.join(bounded_broadcast(unsettled.select("doc_id").distinct()), "doc_id", "left_semi")
     cut = own.join(by_document, "doc_id").select(
         "doc_id", F.encode("text", "utf-8").alias("bytes"), F.explode("runs").alias("run")).select(
-        "doc_id", "run.anchor", "run.shards", "run.shard", "run.start",
+        "doc_id", "run.anchor", "run.shards", "run.shard", "run.start", "run.before",
         F.expr(f"substring(bytes, cast(run.start + 1 as int), cast(run.strings + {STRING_BYTES - 1} as int))")
         .alias("content"))
     settled = work.save(cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(
@@ -238,5 +268,5 @@ def repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     removed = _removed_strings(texts.where("doc_id is not null"), work)
     ranges = work.save(removed.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cut")), "ranges")
-    return texts.join(bounded_broadcast(ranges), "doc_id", "left").select(
+    return texts.join(ranges, "doc_id", "left").select(
         "doc_id", _kept(F.col("text"), F.col("cut")).alias("kept")).select("doc_id", "kept.*")
