@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwatch.functions.joins import bounded_broadcast
+
 # Per language: at most this many labelled documents, and this many characters of each,
 # make up the dictionary.
 DICTIONARY_DOCUMENTS = 200
@@ -55,7 +57,7 @@ def language_dictionaries(labelled: DataFrame, documents: int = DICTIONARY_DOCUM
     # Twice the wanted number passes the threshold on average; the aggregate keeps the first.
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     middle = F.greatest(F.floor(F.length("text") / 2) - chars // 2, F.lit(0)).cast("int") + 1
-    chosen = (usable.join(counts, "lang").where(order * F.col("rows") < (2 * documents) << 40)
+    chosen = (usable.join(bounded_broadcast(counts), "lang").where(order * F.col("rows") < (2 * documents) << 40)
               .select("lang", order.alias("order"), F.substring("text", middle, F.lit(chars)).alias("part"))
               .groupBy("lang").agg(F.slice(F.array_sort(F.collect_set(F.struct("order", "part"))), 1, documents)
                                    .alias("parts")))
