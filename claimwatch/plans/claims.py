@@ -11,6 +11,7 @@ from claimwatch.schemas import CLAIM_REPORT, CLAIMS
 from claimwatch.session import work_path
 from claimwatch.sources.report import write_report
 from claimwatch.sources.tables import read_table
+from claimwatch.sources.versions import latest_version, new_version
 
 # Default bound for the fixed-threshold filter, and the snapshot time of the
 # as-of report: the first quarter of 2026, UTC.
@@ -48,8 +49,8 @@ def suspicious_claims_report_job(spark: SparkSession, base_dir: str,
     """Write the k = 1 report as one CSV file with a header; return it read back."""
     path = report_path or work_path(spark, "suspicious-claims-report")
     claims = ops.to_claims(_claims(spark, base_dir))
-    write_report(ops.suspicious_claims(claims), path)
-    return spark.read.schema(CLAIM_REPORT).option("header", True).csv(path)
+    report = write_report(ops.suspicious_claims(claims), path)
+    return spark.read.schema(CLAIM_REPORT).option("header", True).csv(report)
 
 
 def claim_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def claim_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_claims_quarantine(claims: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean claims and the quarantine (with its violation) as parquet.
+    """Write new versions of the clean claims and the quarantine (with its violation).
 
     The labelled rows are computed once and kept for both writes; every input row
     lands in exactly one output.
@@ -65,9 +66,8 @@ def write_claims_quarantine(claims: DataFrame, clean_path: str, quarantine_path:
     labelled = ops.claim_violations(claims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (labelled.where(F.col("violation").isNull()).select(*ops.CLAIM_COLUMNS)
-         .write.mode("overwrite").parquet(clean_path))
-        labelled.where(F.col("violation").isNotNull()).write.mode("overwrite").parquet(
-            quarantine_path)
+         .write.parquet(new_version(clean_path)))
+        labelled.where(F.col("violation").isNotNull()).write.parquet(new_version(quarantine_path))
     finally:
         labelled.unpersist()
 
@@ -77,7 +77,7 @@ def claims_quarantine_job(spark: SparkSession, base_dir: str,
     """Split the claims into clean and quarantined tables; return the clean one."""
     out = out_dir or work_path(spark, "claims-quarantine")
     write_claims_quarantine(_claims(spark, base_dir), f"{out}/clean", f"{out}/quarantine")
-    return spark.read.schema(CLAIMS).parquet(f"{out}/clean")
+    return spark.read.schema(CLAIMS).parquet(latest_version(spark, f"{out}/clean"))
 
 
 def valid_suspicious_claims_job(spark: SparkSession, base_dir: str) -> DataFrame:

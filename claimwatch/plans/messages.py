@@ -10,6 +10,7 @@ from claimwatch.operators import messages as ops
 from claimwatch.schemas import MESSAGES
 from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table
+from claimwatch.sources.versions import latest_version, new_version
 
 # A minimal HL7 2.3 pharmacy order with placeholders for the order's values; segments
 # are separated by CR. PID-2 carries the patient key, RXE-2.2 starts with the drug name
@@ -62,17 +63,17 @@ def load_prescriptions(messages: DataFrame, prescriptions_path: str,
                        quarantine_path: str) -> None:
     """Parse messages into the prescriptions table and quarantine the failures.
 
-    Both outputs are replaced on every run. A bad message never fails the job: it
+    Every run writes a new version of both outputs. A bad message never fails the job: it
     lands in the quarantine with msg_id, event_ts, error and its raw value.
     """
     parsed = ops.merge_copies(ops.parsed(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (parsed.where(F.col("error").isNull())
          .select("msg_id", "event_ts", "patient_id", "drug", "brand")
-         .write.mode("overwrite").parquet(prescriptions_path))
+         .write.parquet(new_version(prescriptions_path)))
         (parsed.where(F.col("error").isNotNull())
          .select("msg_id", "event_ts", "error", "value")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.parquet(new_version(quarantine_path)))
     finally:
         parsed.unpersist()
 
@@ -83,7 +84,7 @@ def hl7_archive_prescriptions_job(spark: SparkSession, base_dir: str,
     out = out_dir or work_path(spark, "hl7-archive-prescriptions")
     files = spark.read.schema(MESSAGES).parquet(f"{base_dir.rstrip('/')}/hl7_archive.parquet")
     load_prescriptions(files, f"{out}/prescriptions", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/prescriptions")
+    return spark.read.parquet(latest_version(spark, f"{out}/prescriptions"))
 
 
 def render_messages_job(spark: SparkSession, base_dir: str,

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from claimwatch.sources.versions import new_version
 
-def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Replace the report at ``path`` with comma-separated files with a header line.
+
+def write_report(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write comma-separated files with a header line as the new report; return its folder.
 
     ``single_file`` writes one part file, as report readers expect. That is
     the price of one file: the flagged rows, already filtered in parallel, are sorted and
     written by a single task. An empty frame gives a header-only file.
-    Running twice on one path succeeds: the second run replaces the first.
+    The report is a new version under ``path`` and takes the place of earlier ones, which
+    stay on disk.
     """
+    folder = new_version(path)
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("sep", ",")
-     .option("emptyValue", "").csv(path))
+    out.write.option("header", True).option("sep", ",").option("emptyValue", "").csv(folder)
+    return folder

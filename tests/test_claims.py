@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimwatch.operators import claims as ops
 from claimwatch.plans import claims as plans
 from claimwatch.schemas import CLAIMS
+from claimwatch.sources.versions import latest_version
 
 
 def claims_df(spark, amounts, ids=None):
@@ -63,7 +64,7 @@ def test_violations_first_that_applies(spark):
 def test_quarantine_keeps_every_row_once(spark, data_dir, scratch):
     base = f"{data_dir}/odd"
     clean = plans.claims_quarantine_job(spark, base, scratch)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    quarantine = spark.read.parquet(latest_version(spark, f"{scratch}/quarantine"))
     total = spark.read.parquet(f"{base}/claims.parquet").count()
     assert clean.count() + quarantine.count() == total
     assert clean.where(F.col("id").isNull() | F.col("amount").isNull()).count() == 0
@@ -75,17 +76,24 @@ def test_report_runs_twice_on_one_path(spark, data_dir, scratch):
     first = plans.suspicious_claims_report_job(spark, f"{data_dir}/sf0.001", path).count()
     second = plans.suspicious_claims_report_job(spark, f"{data_dir}/sf0.001", path)
     assert second.count() == first > 0
-    text = spark.read.text(path).collect()
+    report = latest_version(spark, path)
+    text = spark.read.text(report).collect()
     assert text[0].value == "id,patient_id,amt,flagged"
-    parts = [f for f in spark.read.text(path).inputFiles()]
-    assert len(parts) == 1
+    parts = [f for f in spark.read.text(report).inputFiles()]
+    assert len(parts) == 1 and second.inputFiles() == parts
+
+
+def test_report_deletes_nothing_at_its_path(spark, data_dir, scratch):
+    spark.range(3).write.parquet(f"{scratch}/other")
+    plans.suspicious_claims_report_job(spark, f"{data_dir}/sf0.001", scratch)
+    assert spark.read.parquet(f"{scratch}/other").count() == 3
 
 
 def test_empty_report_has_header_only(spark, scratch):
     from claimwatch.sources.report import write_report
 
-    write_report(ops.suspicious_claims(claims_df(spark, [])), f"{scratch}/empty")
-    assert [r.value for r in spark.read.text(f"{scratch}/empty").collect()] == [
+    report = write_report(ops.suspicious_claims(claims_df(spark, [])), f"{scratch}/empty")
+    assert [r.value for r in spark.read.text(report).collect()] == [
         "id,patient_id,amt,flagged"]
 
 

@@ -11,6 +11,7 @@ from claimwatch.plans import feed as feed_plans
 from claimwatch.plans import messages as message_plans
 from claimwatch.plans.messages import DEFAULT_TEMPLATE
 from claimwatch.schemas import RX_ORDERS
+from claimwatch.sources.versions import latest_version
 from claimwatch.streaming.feed import fan_out, file_sink, once_per_batch
 from claimwatch.streaming.jobs import preview_batch
 from claimwatch.streaming.sinks import read_landed
@@ -108,12 +109,12 @@ def test_reruns_replace_outputs(spark, data_dir, scratch):
     base = f"{data_dir}/odd"
     first = message_plans.hl7_archive_prescriptions_job(spark, base, scratch).count()
     second = message_plans.hl7_archive_prescriptions_job(spark, base, scratch).count()
-    quarantine = spark.read.parquet(f"{scratch}/quarantine").count()
+    quarantine = spark.read.parquet(latest_version(spark, f"{scratch}/quarantine")).count()
     messages = spark.read.parquet(f"{base}/hl7_archive.parquet").select("msg_id").distinct().count()
     assert first == second and first + quarantine == messages
     claim_plans.claims_quarantine_job(spark, base, f"{scratch}/claims")
     clean = claim_plans.claims_quarantine_job(spark, base, f"{scratch}/claims").count()
-    bad = spark.read.parquet(f"{scratch}/claims/quarantine").count()
+    bad = spark.read.parquet(latest_version(spark, f"{scratch}/claims/quarantine")).count()
     assert clean + bad == spark.read.parquet(f"{base}/claims.parquet").count()
 
 
