@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwatch.functions.joins import bounded_broadcast
@@ -123,3 +123,29 @@ def duplicate_orders(orders: DataFrame, synonyms: DataFrame, within="1 hour") ->
     return duplicate_pairs(orders.select("order_id", "ordered_at", "patient_id", "drug"),
                            synonyms, id_col="order_id", ts_col="ordered_at", within=within,
                            id_name="order_id")
+
+
+def refill_pairs(orders: DataFrame, within="48 hours") -> DataFrame:
+    """How often a patient's drug was ordered again under the same name within a window.
+
+    One row per ``patient_id, drug`` with at least one pair; ``refill_pairs`` counts every
+    two orders at most ``within`` apart (inclusive), not only neighbours. Repeated rows of
+    one order_id count once. Orders without a drug, patient or time never pair.
+
+    Orders of one time are counted before they are sorted. Each count goes to its own time
+    bucket, one window wide, and to the next, so a patient with very many orders is spread
+    over many small groups and no pair is ever written out.
+    """
+    window_us = round(window_seconds(within) * 1_000_000)
+    at = F.unix_micros("ordered_at")
+    times = (orders.where("drug is not null and patient_id is not null and ordered_at is not null")
+             .select("order_id", "patient_id", "drug", at.alias("_us")).distinct()
+             .groupBy("patient_id", "drug", "_us").agg(F.count("*").alias("_orders")))
+    placed = times.select("*", F.posexplode(F.array(F.lit(0), F.lit(1))).alias("_copy", "_step")).withColumn(
+        "_bucket", time_bucket(F.col("_us"), window_us) + F.col("_step"))
+    recent = (Window.partitionBy("patient_id", "drug", "_bucket").orderBy("_us")
+              .rangeBetween(-window_us, Window.currentRow))
+    earlier = F.sum("_orders").over(recent) - F.col("_orders")
+    same_time = F.expr("_orders * (_orders - 1) div 2")
+    return (placed.withColumn("_pairs", F.col("_orders") * earlier + same_time).where("_copy = 0")
+            .groupBy("patient_id", "drug").agg(F.sum("_pairs").alias("refill_pairs")).where("refill_pairs > 0"))

@@ -10,7 +10,7 @@ it after counting it, and fall back to a shuffled join beyond the bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwatch.functions.joins import bounded_broadcast
@@ -87,3 +87,25 @@ def with_alternatives(df: DataFrame, synonyms: DataFrame, drug_col: str = "drug"
     withs = with_synonyms(df, synonyms, drug_col)
     return (withs.withColumn("alternatives", F.array_remove("synonyms", F.col(drug_col)))
             .drop("synonyms"))
+
+
+def _loose(name: Column) -> Column:
+    """A name without outer spaces and with A-Z in lower case."""
+    return F.translate(F.trim(name), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def coverage_gaps(orders: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Ordered names that are not accepted ones: ``drug, order_count, candidate_groups``.
+
+    Duplicates under such a name go unseen. ``candidate_groups`` are the groups, sorted, of
+    accepted names that differ from it only in outer spaces or the case of A-Z. Repeated
+    rows of one order_id count once, and orders without a drug are ignored.
+    """
+    accepted = accepted_synonyms(synonyms)
+    ordered = (orders.where(F.col("drug").isNotNull()).select("order_id", "drug").distinct()
+               .groupBy("drug").agg(F.count("*").alias("order_count")))
+    gaps = ordered.join(bounded_broadcast(accepted.select("drug"), bound=synonyms), "drug", "left_anti")
+    candidates = accepted.groupBy(_loose(F.col("drug")).alias("_loose")).agg(
+        F.array_sort(F.collect_set("drug_group")).alias("_groups"))
+    return gaps.join(bounded_broadcast(candidates, bound=synonyms), _loose(F.col("drug")) == F.col("_loose"), "left").select(
+        "drug", "order_count", F.coalesce("_groups", F.array().cast("array<string>")).alias("candidate_groups"))

@@ -32,6 +32,11 @@ def duplicate_orders_job(spark: SparkSession, base_dir: str,
                                        _table(spark, base_dir, "drug_synonyms"), within)
 
 
+def claim_refill_pairs_job(spark: SparkSession, base_dir: str, within: str = "48 hours") -> DataFrame:
+    """Refills per patient and drug, to tell them from renamed duplicates."""
+    return duplicates.refill_pairs(_table(spark, base_dir, "rx_orders"), within)
+
+
 def marked_claims_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return inject.mark_sample(_table(spark, base_dir, "claims"))
 
@@ -94,6 +99,14 @@ WITH o AS (SELECT DISTINCT order_id, ordered_at, patient_id, drug FROM rx_orders
 {pairs_sql('r', 'order_id', 'ordered_at', 'order_id')}
 """
 
+CLAIM_REFILL_PAIRS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, ordered_at, patient_id, drug FROM rx_orders)
+SELECT a.patient_id, a.drug, count(*) AS refill_pairs
+FROM o a JOIN o b ON a.patient_id = b.patient_id AND a.drug = b.drug AND a.order_id < b.order_id
+ AND abs(epoch_us(a.ordered_at) - epoch_us(b.ordered_at)) <= 48 * 3600 * 1000000::BIGINT
+GROUP BY a.patient_id, a.drug
+"""
+
 MARKED_CLAIMS_SQL = f"""
 SELECT id, patient_id, amount, created_at,
        coalesce({_hash_sql('42', 'id')} % 512 = 0, false) AS injected

@@ -42,6 +42,11 @@ def order_synonyms_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "order_id", "drug", "drug_group", "synonyms")
 
 
+def synonym_coverage_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered drug names that the synonym table lacks, with the groups they may belong to."""
+    return ops.coverage_gaps(read_table(spark, base_dir, "rx_orders"), _synonyms(spark, base_dir))
+
+
 def patient_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct patient id of the orders with its zero-padded text key."""
     return (read_table(spark, base_dir, "rx_orders").select("patient_id").distinct()
@@ -87,6 +92,16 @@ SELECT o.order_id, o.drug, s.drug_group,
 FROM o LEFT JOIN s ON o.drug = s.drug
 """
 
+SYNONYM_COVERAGE_GAPS_SQL = f"""
+WITH a AS ({ACCEPTED_SYNONYMS_SQL}),
+     g AS (SELECT drug, count(DISTINCT order_id) AS order_count FROM rx_orders
+           WHERE drug IS NOT NULL AND drug NOT IN (SELECT drug FROM a) GROUP BY drug)
+SELECT g.drug, any_value(order_count) AS order_count,
+       coalesce(list_sort(list(DISTINCT a.drug_group) FILTER (a.drug_group IS NOT NULL)), []) AS candidate_groups
+FROM g LEFT JOIN a ON lower(trim(g.drug, ' ')) = lower(trim(a.drug, ' '))
+GROUP BY g.drug
+"""
+
 PATIENT_KEYS_SQL = """
 SELECT DISTINCT patient_id, printf('%07d', patient_id) AS patient_key FROM rx_orders
 """

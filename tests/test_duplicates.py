@@ -109,3 +109,16 @@ def test_hot_patient_with_many_refills(spark):
     expected = brute_force_pairs(rows, groups, 3600, 0, 1, 2, 3)
     got = {tuple(r) for r in ops.duplicate_prescriptions(rx, synonyms).collect()}
     assert got == expected and len(got) > 1500
+
+
+def test_refills_count_every_pair_within_the_window(spark):
+    from datetime import datetime, timedelta
+
+    # Made-up orders: (patient, drug, hours); ids follow the order of the list.
+    hours = [(1, "Alpha", 0), (1, "Alpha", 24), (1, "Alpha", 48), (2, "Alpha", 0), (2, "Alpha", 24),
+             (2, "Alpha", 49), (3, "Alpha", 5), (3, "Alpha", 5), (3, "Alfa", 5), (4, None, 0), (4, None, 1)]
+    rows = [(n, datetime(2026, 4, 1) + timedelta(hours=h), p, d) for n, (p, d, h) in enumerate(hours)]
+    orders = spark.createDataFrame(rows + rows[:3], "order_id long, ordered_at timestamp, patient_id long, drug string")
+    assert sorted(map(tuple, ops.refill_pairs(orders).collect())) == [(1, "Alpha", 3), (2, "Alpha", 2), (3, "Alpha", 1)]
+    assert [tuple(r) for r in ops.refill_pairs(orders, 0).collect()] == [(3, "Alpha", 1)]
+    assert ops.refill_pairs(orders.limit(0)).count() == 0

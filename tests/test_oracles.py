@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimwatch.plans import claims, detection, feed, messages, streams, synonyms
+from claimwatch.plans import claims, detection, feed, messages, patients, streams, synonyms
 from compare import diff, duck_connection, duck_rows, spark_rows
 
 CASES = [
@@ -22,6 +22,8 @@ CASES = [
     (detection, "marked_claims"), (detection, "inject_expensive_claims"),
     (detection, "expensive_claim_recall"), (detection, "alias_rewritten_messages"),
     (detection, "inject_alias_duplicates"),
+    (detection, "claim_refill_pairs"), (synonyms, "synonym_coverage_gaps"),
+    (patients, "claims_orders_reconciliation"), (patients, "suspicious_patients"),
     (feed, "publish_messages"), (feed, "claims_feed_fan_out"),
     (streams, "message_stream_preview"), (streams, "prescription_stream"),
     (streams, "duplicate_prescription_alerts"), (streams, "topic_archive"),
