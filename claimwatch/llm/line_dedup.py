@@ -14,33 +14,39 @@ from pyspark.sql import functions as F
 
 from claimwatch.llm.workspace import Workspace
 
-# The shortest run of lines that counts as repeated.
+# The shortest run of lines that counts as repeated. One line of this many words, which is a
+# whole paragraph, counts too.
 RUN_LINES = 2
+PARAGRAPH_WORDS = 50
 
 
 def _ranked(starts: DataFrame, *symbols: str) -> DataFrame:
     """Rank the runs that start at ``doc_id, at``: ``rank_doc, rank_at``, the first place with
-    the same ``symbols``. Runs that occur once are dropped; no longer run there repeats."""
+    the same ``symbols``. Runs that occur once are dropped; no longer run there repeats.
+    Other columns stay."""
     first = starts.groupBy(*symbols).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"))
     return starts.join(first.where("copies > 1"), list(symbols)).select(
-        "doc_id", "at", F.col("first.doc_id").alias("rank_doc"), F.col("first.at").alias("rank_at"))
+        *[c for c in starts.columns if c not in symbols], F.col("first.doc_id").alias("rank_doc"), F.col("first.at").alias("rank_at"))
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   run_lines: int = RUN_LINES) -> DataFrame:
+                   run_lines: int = RUN_LINES, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
     """``doc_id, lines``: the places (from 0) of the lines that repeat an earlier run.
 
     A line is repeated when it lies in a run of ``run_lines`` lines that also starts at an
     earlier place, in a document with a smaller id or further up in the same one. Such runs
-    may overlap, so together they cover each maximal repeated run. Documents without
-    repeated lines have no row.
+    may overlap, so together they cover each maximal repeated run. A line of at least
+    ``paragraph_words`` words is repeated by itself. Documents without repeated lines have
+    no row.
     """
     work = Workspace(documents.sparkSession, "line-dedup")
     line = F.col("line")
     starts = (documents.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
               .select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-              .select("doc_id", "at", F.xxhash64(line).alias("line_1"), F.xxhash64(F.lit(1), line).alias("line_2")))
-    ranks, length = work.save(_ranked(starts, "line_1", "line_2"), "ranks-1"), 1
+              .select("doc_id", "at", F.xxhash64(line).alias("line_1"), F.xxhash64(F.lit(1), line).alias("line_2"),
+                      (F.regexp_count(line, F.lit(r"\S+")) >= paragraph_words).alias("paragraph")))
+    single = work.save(_ranked(starts, "line_1", "line_2"), "ranks-1")
+    ranks, length = single.drop("paragraph"), 1
     in_document = Window.partitionBy("doc_id").orderBy("at")
     while length < run_lines:
         # The two parts overlap in the last round unless run_lines is a power of two.
@@ -50,22 +56,24 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             "doc_id", "at", "rank_doc", "rank_at", F.col("second.rank_doc").alias("next_doc"),
             F.col("second.rank_at").alias("next_at"))
         ranks = work.save(_ranked(longer, "rank_doc", "rank_at", "next_doc", "next_at"), f"ranks-{length + step}")
-        work.remove(f"ranks-{length}")
+        if length > 1:
+            work.remove(f"ranks-{length}")
         length += step
-    later = ranks.where("rank_doc != doc_id or rank_at != at")
-    covered = later.select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + run_lines - 1)).alias("line"))
+    later = "rank_doc != doc_id or rank_at != at"
+    runs = ranks.where(later).select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + run_lines - 1)).alias("line"))
+    covered = runs.unionByName(single.where(later).where("paragraph").select("doc_id", F.col("at").alias("line")))
     return covered.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          run_lines: int = RUN_LINES) -> DataFrame:
-    """The documents with later copies of repeated line runs cut out of their text.
+                          run_lines: int = RUN_LINES, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
+    """The documents with later copies of repeated line runs and paragraphs cut out of their text.
 
     All columns and rows stay; a document that is all copies is left with an empty text.
     Rows with a null id or text are returned as they are. Ids are taken to be unique. Of
     equal runs the one in the document with the smallest id stays, or the first in it.
     """
-    repeated = repeated_lines(documents, id_col, text_col, run_lines)
+    repeated = repeated_lines(documents, id_col, text_col, run_lines, paragraph_words)
     kept = documents.select(F.struct("*").alias("document")).join(
         repeated.withColumnRenamed("lines", "cut"), F.col(f"document.{id_col}") == F.col("doc_id"), "left")
     lines = F.split(F.col(f"document.{text_col}"), "\n")

@@ -30,6 +30,13 @@ def test_equals_brute_force(documents, run):
     assert [row.text for row in kept.orderBy("doc_id").collect()] == expected(texts, run)
 
 
+def test_a_repeated_paragraph_needs_no_second_line(documents, made_up_text):
+    long, short = made_up_text(1, 50), made_up_text(2, 49)
+    kept = remove_repeated_lines(documents([f"a\n{long}\nb\n{short}", f"c\n{long}\nd\n{short}\n{long}", long]))
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == [
+        f"a\n{long}\nb\n{short}", f"c\nd\n{short}", ""]
+
+
 def test_no_documents_and_null_ids(spark, documents):
     assert remove_repeated_lines(documents([])).count() == 0
     rows = spark.createDataFrame([(None, "a\nb"), (1, "a\nb"), (None, "a\nb")], "doc_id long, text string")
