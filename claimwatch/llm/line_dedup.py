@@ -20,13 +20,20 @@ RUN_LINES = 2
 PARAGRAPH_WORDS = 50
 
 
-def _ranked(starts: DataFrame, *symbols: str) -> DataFrame:
+def _ranked(starts: DataFrame, work: Workspace, length: int, *symbols: str) -> DataFrame:
     """Rank the runs that start at ``doc_id, at``: ``rank_doc, rank_at``, the first place with
     the same ``symbols``. Runs that occur once are dropped; no longer run there repeats.
-    Other columns stay."""
+    Other columns stay.
+
+    The first places are written before the join, which then reads both its sides from
+    shuffles of their own; only so can Spark split a run that makes up much of the corpus.
+    """
     first = starts.groupBy(*symbols).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"))
-    return starts.join(first.where("copies > 1"), list(symbols)).select(
-        *[c for c in starts.columns if c not in symbols], F.col("first.doc_id").alias("rank_doc"), F.col("first.at").alias("rank_at"))
+    first = work.save(first.where("copies > 1").drop("copies"), f"first-{length}")
+    ranks = starts.join(first, list(symbols)).select(
+        *[c for c in starts.columns if c not in symbols],
+        F.col("first.doc_id").alias("rank_doc"), F.col("first.at").alias("rank_at"))
+    return work.save(ranks, f"ranks-{length}")
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,7 +52,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
               .select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
               .select("doc_id", "at", F.xxhash64(line).alias("line_1"), F.xxhash64(F.lit(1), line).alias("line_2"),
                       (F.regexp_count(line, F.lit(r"\S+")) >= paragraph_words).alias("paragraph")))
-    single = work.save(_ranked(starts, "line_1", "line_2"), "ranks-1")
+    single = _ranked(starts, work, 1, "line_1", "line_2")
     ranks, length = single.drop("paragraph"), 1
     in_document = Window.partitionBy("doc_id").orderBy("at")
     while length < run_lines:
@@ -55,7 +62,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         longer = ranks.withColumn("second", second).where(F.col("second.at") == F.col("at") + step).select(
             "doc_id", "at", "rank_doc", "rank_at", F.col("second.rank_doc").alias("next_doc"),
             F.col("second.rank_at").alias("next_at"))
-        ranks = work.save(_ranked(longer, "rank_doc", "rank_at", "next_doc", "next_at"), f"ranks-{length + step}")
+        ranks = _ranked(longer, work, length + step, "rank_doc", "rank_at", "next_doc", "next_at")
         if length > 1:
             work.remove(f"ranks-{length}")
         length += step
