@@ -15,7 +15,7 @@ from claimwatch.functions.hashing import is_marked
 from claimwatch.functions.joins import bounded_broadcast
 from claimwatch.operators.claims import claim_threshold
 from claimwatch.operators.duplicates import duplicate_prescriptions
-from claimwatch.operators.messages import merge_copies, parse_prescriptions, with_alias
+from claimwatch.operators.messages import merge_copies, parsed, with_alias
 from claimwatch.schemas import AMOUNT
 from claimwatch.session import materialize
 
@@ -82,13 +82,14 @@ def alias_duplicate_recall(messages: DataFrame, synonyms: DataFrame, within="1 h
                            one_in: int = 512, seed: str = "42") -> DataFrame:
     """One row: planted, found, recall and pairs, for the batch duplicate detector.
 
-    The planted messages and their parse are each read twice, so both are computed
-    once into the shared checkpoint folder (this runs two jobs when called).
+    The parsed messages are read several times, so they are computed once into the
+    shared checkpoint folder, without the raw text.
     """
-    planted_messages = materialize(inject_alias_duplicates(messages, synonyms, one_in, seed))
-    rx = materialize(parse_prescriptions(planted_messages.select("msg_id", "event_ts", "value")))
+    planted_messages = inject_alias_duplicates(messages, synonyms, one_in, seed)
+    rx = materialize(merge_copies(parsed(planted_messages).select(
+        "msg_id", "event_ts", "patient_id", "drug", "error", "injected")))
     pairs = duplicate_prescriptions(rx, synonyms, within)
-    return planted_copy_recall(planted_messages, rx, pairs)
+    return planted_copy_recall(rx, rx, pairs)
 
 
 def planted_copy_recall(planted_messages: DataFrame, rx: DataFrame, pairs: DataFrame,
