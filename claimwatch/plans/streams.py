@@ -18,6 +18,7 @@ from claimwatch.schemas import CLAIMS, TOPIC_RECORDS
 from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table, stream_source_path, stream_table
 from claimwatch.sources.topic import read_message_stream
+from claimwatch.sources.versions import latest_version
 from claimwatch.streaming import jobs
 from claimwatch.streaming.sinks import read_landed
 
@@ -73,7 +74,7 @@ def suspicious_claims_stream_job(spark: SparkSession, base_dir: str,
     claims = stream_table(spark, base_dir, "claims", CLAIMS)
     jobs.run_to_end(jobs.suspicious_claims_stream(claims, f"{out}/checkpoint", out,
                                                   available_now=True))
-    return spark.read.parquet(f"{out}/report")
+    return spark.read.parquet(latest_version(spark, f"{out}/report"))
 
 
 MESSAGE_STREAM_PREVIEW_SQL = """

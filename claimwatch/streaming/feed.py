@@ -20,15 +20,15 @@ from pyspark.sql.utils import AnalysisException
 from claimwatch.operators.feed import feed_claims, feed_messages
 from claimwatch.sources.jdbc import write_claims_jdbc
 from claimwatch.sources.topic import as_records, write_messages
-from claimwatch.streaming.sinks import batch_folder, read_batches, replace_batch
+from claimwatch.streaming.sinks import batch_folder, read_batches, write_batch
 
 Writer = Callable[[DataFrame, int], None]
 
 
 def file_sink(path: str) -> Writer:
-    """Batch writer into ``<path>/batch_id=<n>``, replaced on retry."""
+    """Batch writer into ``<path>/batch_id=<n>``, written once."""
     def write(df: DataFrame, batch_id: int) -> None:
-        replace_batch(df, batch_id, path)
+        write_batch(df, batch_id, path)
     return write
 
 
@@ -43,7 +43,7 @@ def once_per_batch(write: Writer, markers: str) -> Writer:
         except AnalysisException:
             pass
         write(df, batch_id)
-        spark.range(1).selectExpr(f"{batch_id} AS done").write.mode("overwrite").parquet(marker)
+        write_batch(spark.range(1).selectExpr(f"{batch_id} AS done"), batch_id, markers)
     return guarded
 
 
@@ -93,7 +93,7 @@ def fan_out(mode: str, synonyms: DataFrame, template: str,
             if "d" in mode:
                 claim_sink(feed_claims(kept, one_in=one_in, seed=seed), batch_id)
             if sent:
-                replace_batch(kept.select("order_id").distinct(), batch_id, sent)
+                write_batch(kept.select("order_id").distinct(), batch_id, sent)
         finally:
             kept.unpersist()
     return write

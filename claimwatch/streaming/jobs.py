@@ -2,7 +2,7 @@
 
 Every job reads from the earliest offset on its first run and from its checkpoint
 after a restart. Sinks are exactly-once: the file sink's commit log, or a
-``foreachBatch`` writer that replaces its own batch folder on retry.
+``foreachBatch`` writer that writes each batch once.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from claimwatch.functions import hl7
 from claimwatch.operators import claims as claim_ops
 from claimwatch.operators.messages import RECORD_ID, parsed
+from claimwatch.sources.versions import new_version
 from claimwatch.streaming.duplicates import duplicate_prescription_stream
-from claimwatch.streaming.sinks import append_new_records, read_batches, replace_batch
+from claimwatch.streaming.sinks import append_new_records, read_batches, write_batch
 
 DEFAULT_TRIGGER = "2 seconds"
 
@@ -147,19 +148,22 @@ def live_claims_report(received: str, stats: str, report: str, k: float = 1.0
     """``foreachBatch`` writer keeping the expensive-claim report current.
 
     Each micro-batch is stored under ``received``, partitioned by amount band, and its
-    exact decimal count, sum and sum of squares under ``stats``; both are replaced on
-    retry. The threshold comes from the summed statistics (one row per batch, never
+    exact decimal count, sum and sum of squares under ``stats``; a retry writes neither again. The threshold comes from the summed statistics (one row per batch, never
     the rows), and the report is rebuilt from the received rows above it. Bands below
     the threshold's are pruned by folder, so each rebuild reads the high amounts only.
+    Each rebuild is a new version under ``report``. Of those that this writer made, it keeps
+    the last two, so that a reader can finish the one it has begun.
     """
+    versions: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         amount = F.col("amount")
         claims = (claim_ops.to_claims(batch).withColumn("amount_band", amount_band(amount))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            replace_batch(claims, batch_id, received, partition_by=["amount_band"])
-            replace_batch(claims.agg(F.count(amount).alias("n"), F.sum(amount).alias("s"),
+            write_batch(claims, batch_id, received, partition_by=["amount_band"])
+            write_batch(claims.agg(F.count(amount).alias("n"), F.sum(amount).alias("s"),
                                      F.sum(amount * amount).alias("ss")), batch_id, stats)
         finally:
             claims.unpersist()
@@ -178,15 +182,18 @@ def live_claims_report(received: str, stats: str, report: str, k: float = 1.0
             flagged = claim_ops.above_threshold(
                 rows.where(F.col("amount_band") >= lowest_band(threshold)), threshold)
         report_rows = flagged.drop("batch_id", "amount_band")
-        claim_ops.claim_report(claim_ops.order_by_amount(report_rows)).write.mode(
-            "overwrite").parquet(report)
+        versions.append(new_version(report))
+        claim_ops.claim_report(claim_ops.order_by_amount(report_rows)).write.parquet(versions[-1])
+        if len(versions) > 2:
+            outdated = spark._jvm.org.apache.hadoop.fs.Path(versions.pop(0))
+            outdated.getFileSystem(spark._jsc.hadoopConfiguration()).delete(outdated, True)
     return write
 
 
 def suspicious_claims_stream(claims: DataFrame, checkpoint: str, work_dir: str,
                              trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
                              k: float = 1.0) -> StreamingQuery:
-    """Keep ``<work_dir>/report`` equal to the report over all claims received so far."""
+    """Keep the latest version in ``<work_dir>/report`` equal to the report over all claims so far."""
     sink = live_claims_report(f"{work_dir}/received", f"{work_dir}/stats",
                               f"{work_dir}/report", k)
     return start_stream(claims, checkpoint, trigger=trigger, available_now=available_now,

@@ -1,13 +1,15 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
-Every micro-batch writes into its own ``batch_id=<n>`` folder with overwrite, so a
-batch that is retried after a failure or a restart replaces its own partial output
-instead of adding to it.
+Every micro-batch has its own ``batch_id=<n>`` folder, which appears only when it is
+complete. A batch that is retried after a failure or a restart finds it there and writes
+nothing. Since nothing is ever replaced, an output folder belongs to one stream: a stream
+started afresh, with a new checkpoint, needs a new one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -73,8 +75,7 @@ def append_new_records(batch: DataFrame, batch_id: int, path: str) -> None:
         earlier = _earlier_batches(batch, path, batch_id)
         if earlier is not None:
             out = fresh.join(_recent(earlier, fresh), list(RECORD_KEY), "left_anti")
-        (out.withColumn(BLOCK_COL, offset_block(F.col("offset")))
-         .write.mode("overwrite").partitionBy(BLOCK_COL).parquet(batch_folder(path, batch_id)))
+        write_batch(out.withColumn(BLOCK_COL, offset_block(F.col("offset"))), batch_id, path, [BLOCK_COL])
     finally:
         fresh.unpersist()
 
@@ -100,10 +101,18 @@ def read_landed(spark, path: str, schema: StructType | str | None = None) -> Dat
     return table.drop("batch_id", BLOCK_COL)
 
 
-def replace_batch(batch: DataFrame, batch_id: int, path: str,
-                  partition_by: Sequence[str] = ()) -> None:
-    """Write the batch as-is into its own folder, replacing any earlier attempt."""
-    writer = batch.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_folder(path, batch_id))
+def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the batch into its own folder under ``path``, unless an earlier attempt did.
+
+    The rows go to a folder of this attempt, whose name readers skip, and that folder is
+    renamed when it is complete.
+    """
+    spark = batch.sparkSession
+    attempt, finished = (spark._jvm.org.apache.hadoop.fs.Path(folder) for folder in (
+        f"{path.rstrip('/')}/_attempt-{uuid4().hex}", batch_folder(path, batch_id)))
+    files = finished.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(finished):
+        return
+    batch.write.partitionBy(*partition_by).parquet(attempt.toString())
+    if not files.rename(attempt, finished):
+        raise OSError(f"could not rename {attempt} to {finished}")

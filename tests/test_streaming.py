@@ -1,5 +1,7 @@
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +10,9 @@ from claimwatch.operators import claims as claim_ops
 from claimwatch.plans import streams
 from claimwatch.schemas import CLAIMS, TOPIC_RECORDS
 from claimwatch.sources.topic import read_message_stream
+from claimwatch.sources.versions import latest_version
 from claimwatch.streaming import jobs
-from claimwatch.streaming.sinks import read_landed
+from claimwatch.streaming.sinks import read_landed, write_batch
 
 T0 = datetime(2026, 2, 1, 8, 0, 0)
 SYNONYMS = [("Alpha", "a"), ("Alfa", "a"), ("Beta", "b")]
@@ -78,7 +81,7 @@ def test_live_claims_report_equals_batch_report(spark, data_dir, scratch):
     stream = spark.readStream.schema(CLAIMS).option("maxFilesPerTrigger", 2).parquet(inbox)
     jobs.run_to_end(jobs.suspicious_claims_stream(stream, f"{scratch}/checkpoint", scratch,
                                                   available_now=True))
-    live = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/report").collect())
+    live = Counter(tuple(r) for r in spark.read.parquet(latest_version(spark, f"{scratch}/report")).collect())
     batch = Counter(tuple(r) for r in claim_ops.suspicious_claims(claims).collect())
     assert live == batch and len(batch) > 0
 
@@ -119,7 +122,7 @@ def test_live_report_with_negative_amounts(spark, scratch):
     stream = spark.readStream.schema(CLAIMS).parquet(inbox)
     jobs.run_to_end(jobs.suspicious_claims_stream(stream, f"{scratch}/checkpoint", scratch,
                                                   available_now=True))
-    assert [(r.id, r.amt) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, "0.50")]
+    assert [(r.id, r.amt) for r in spark.read.parquet(latest_version(spark, f"{scratch}/report")).collect()] == [(2, "0.50")]
 
 
 def test_hot_patient_stream_equals_batch(spark, scratch):
@@ -153,7 +156,7 @@ def test_live_report_resumes_after_a_stop(spark, data_dir, scratch):
         stream = spark.readStream.schema(CLAIMS).parquet(inbox)
         jobs.run_to_end(jobs.suspicious_claims_stream(stream, f"{scratch}/checkpoint", scratch,
                                                       available_now=True))
-    live = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/report").collect())
+    live = Counter(tuple(r) for r in spark.read.parquet(latest_version(spark, f"{scratch}/report")).collect())
     batch = Counter(tuple(r) for r in claim_ops.suspicious_claims(claims).collect())
     assert live == batch
     assert spark.read.parquet(f"{scratch}/stats").select("batch_id").distinct().count() == 2
@@ -166,3 +169,22 @@ def test_empty_sources_give_empty_results(spark, data_dir, scratch, job):
     for table in ("hl7_topic", "claims", "drug_synonyms"):
         spark.read.parquet(f"{data_dir}/odd/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
     assert job(spark, scratch).count() == 0
+
+
+def test_a_batch_appears_whole_and_once(spark, scratch):
+    rows = spark.range(6).withColumn("part", F.col("id") % 2)
+    # What a writer leaves behind that stopped halfway.
+    rows.write.partitionBy("part").parquet(f"{scratch}/table/_attempt-stopped")
+    for batch_id in (0, 0, 1):
+        write_batch(rows, batch_id, f"{scratch}/table", ["part"])
+    assert read_landed(spark, f"{scratch}/table").count() == 12
+
+
+def test_live_report_keeps_its_last_two_versions(spark, scratch):
+    write = jobs.live_claims_report(f"{scratch}/received", f"{scratch}/stats", f"{scratch}/report")
+    spark.range(1).write.parquet(f"{scratch}/report/version=1")
+    claims = spark.createDataFrame([(i, 7, Decimal(101 if i == 3 else 1), None) for i in range(4)], CLAIMS)
+    for batch_id in range(4):
+        write(claims, batch_id)
+    assert spark.read.parquet(latest_version(spark, f"{scratch}/report")).count() == 4
+    assert len(list(Path(f"{scratch}/report").glob("version=*"))) == 3
