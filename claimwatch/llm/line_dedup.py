@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from claimwatch.llm.workspace import Workspace
 
-# The shortest run of lines that counts as repeated. One line of this many words, which is a
-# whole paragraph, counts too.
+# The shortest run of lines that counts as repeated whatever it says. One line of this many
+# words counts too; that spares blank lines, rules and single words, which mean little alone.
 RUN_LINES = 2
-PARAGRAPH_WORDS = 50
+LINE_WORDS = 2
+# A word has a letter or digit. Scripts without spaces count one for every two characters.
+_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}|[\p{L}\p{N}]\S*"
 
 
 def _ranked(starts: DataFrame, work: Workspace, length: int, *symbols: str) -> DataFrame:
@@ -37,13 +39,13 @@ def _ranked(starts: DataFrame, work: Workspace, length: int, *symbols: str) -> D
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   run_lines: int = RUN_LINES, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
+                   run_lines: int = RUN_LINES, line_words: int = LINE_WORDS) -> DataFrame:
     """``doc_id, lines``: the places (from 0) of the lines that repeat an earlier run.
 
     A line is repeated when it lies in a run of ``run_lines`` lines that also starts at an
     earlier place, in a document with a smaller id or further up in the same one. Such runs
     may overlap, so together they cover each maximal repeated run. A line of at least
-    ``paragraph_words`` words is repeated by itself. Documents without repeated lines have
+    ``line_words`` words is repeated by itself. Documents without repeated lines have
     no row.
     """
     work = Workspace(documents.sparkSession, "line-dedup")
@@ -51,9 +53,9 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     starts = (documents.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
               .select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
               .select("doc_id", "at", F.xxhash64(line).alias("line_1"), F.xxhash64(F.lit(1), line).alias("line_2"),
-                      (F.regexp_count(line, F.lit(r"\S+")) >= paragraph_words).alias("paragraph")))
+                      (F.regexp_count(line, F.lit(_WORD)) >= line_words).alias("telling")))
     single = _ranked(starts, work, 1, "line_1", "line_2")
-    ranks, length = single.drop("paragraph"), 1
+    ranks, length = single.drop("telling"), 1
     in_document = Window.partitionBy("doc_id").orderBy("at")
     while length < run_lines:
         # The two parts overlap in the last round unless run_lines is a power of two.
@@ -68,19 +70,19 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         length += step
     later = "rank_doc != doc_id or rank_at != at"
     runs = ranks.where(later).select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + run_lines - 1)).alias("line"))
-    covered = runs.unionByName(single.where(later).where("paragraph").select("doc_id", F.col("at").alias("line")))
+    covered = runs.unionByName(single.where(later).where("telling").select("doc_id", F.col("at").alias("line")))
     return covered.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          run_lines: int = RUN_LINES, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
-    """The documents with later copies of repeated line runs and paragraphs cut out of their text.
+                          run_lines: int = RUN_LINES, line_words: int = LINE_WORDS) -> DataFrame:
+    """The documents with later copies of repeated line runs and lines cut out of their text.
 
     All columns and rows stay; a document that is all copies is left with an empty text.
     Rows with a null id or text are returned as they are. Ids are taken to be unique. Of
     equal runs the one in the document with the smallest id stays, or the first in it.
     """
-    repeated = repeated_lines(documents, id_col, text_col, run_lines, paragraph_words)
+    repeated = repeated_lines(documents, id_col, text_col, run_lines, line_words)
     kept = documents.select(F.struct("*").alias("document")).join(
         repeated.withColumnRenamed("lines", "cut"), F.col(f"document.{id_col}") == F.col("doc_id"), "left")
     lines = F.split(F.col(f"document.{text_col}"), "\n")

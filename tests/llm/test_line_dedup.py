@@ -30,11 +30,15 @@ def test_equals_brute_force(documents, run):
     assert [row.text for row in kept.orderBy("doc_id").collect()] == expected(texts, run)
 
 
-def test_a_repeated_paragraph_needs_no_second_line(documents, made_up_text):
-    long, short = made_up_text(1, 50), made_up_text(2, 49)
+def test_a_repeated_line_needs_no_second_line(documents, made_up_text):
+    long, short = made_up_text(1, 50), made_up_text(2, 2)
     kept = remove_repeated_lines(documents([f"a\n{long}\nb\n{short}", f"c\n{long}\nd\n{short}\n{long}", long]))
-    assert [row.text for row in kept.orderBy("doc_id").collect()] == [
-        f"a\n{long}\nb\n{short}", f"c\nd\n{short}", ""]
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == [f"a\n{long}\nb\n{short}", "c\nd", ""]
+
+
+def test_lines_without_spaces_count_and_trivial_ones_do_not(documents):
+    kept = remove_repeated_lines(documents(["a\n版权所有\nb\n\nc\n--- ---\nd\nYes.", "e\n版权所有\nf\n\ng\n--- ---\nh\nYes."]))
+    assert kept.where("doc_id = 1").first().text == "e\nf\n\ng\n--- ---\nh\nYes."
 
 
 def test_no_documents_and_null_ids(spark, documents):
