@@ -12,10 +12,36 @@ def prose(seed, words=200):
                     for _ in range(words)) + "."
 
 
-def test_probabilities_of_each_history_sum_to_one(spark, documents):
-    table = 2.0 ** quality._log_probabilities(quality.train(documents([prose(1), "Ein Ä 12!", None, ""]).select("text")))
-    assert table.reshape(-1, quality.SYMBOLS).sum(axis=1) == pytest.approx(1, abs=1e-3)
-    assert table.min() > 0
+def labelled(docs, trusted):
+    return docs.select("doc_id", "text", F.expr(trusted).alias("trusted"))
+
+
+def test_probabilities_of_each_history_sum_to_one(documents):
+    # The last text, made up for the test, has every n-gram of its three characters.
+    chance = random.Random(1)
+    texts = ["abba ab a b", "bab aab", None, "", "".join(chance.choice("ab ") for _ in range(8_000))]
+    model = quality.train(labelled(documents(texts), "doc_id < 4"))
+    sums = model.groupBy(*quality._history()).agg(F.sum("p").alias("sum"), F.min("p").alias("least")).collect()
+    assert len(sums) == 3 ** (quality.ORDER - 1)
+    assert all(row.sum == pytest.approx(1) and row.least > 0 for row in sums)
+
+
+def test_joined_and_common_grams_give_the_same_perplexity(documents):
+    texts = labelled(documents([prose(1), prose(2), "Ein Ä 12!", None, "", "\U0001f600 a\0"]), "doc_id = 0")
+    model = quality.train(texts)
+    found = [[row.perplexity for row in quality.perplexities(texts, model, common).orderBy("doc_id").collect()]
+             for common in (5, 1_000_000)]
+    assert found[0][3:5] == [None, None] and found[0][:3] + found[0][5:] == pytest.approx(found[1][:3] + found[1][5:])
+    assert found[0][0] < found[0][2]
+
+
+def test_characters_outside_ascii_are_told_apart(documents):
+    # Made-up words in Cyrillic letters, and the same with every letter moved on by twelve.
+    texts = ["".join(c if c in " ." else chr(ord(c) + 0x3D0) for c in prose(seed)) for seed in range(20)]
+    moved = "".join(c if c in " ." else chr(ord(c) + 12) for c in texts[0])
+    docs = documents(texts + [moved])
+    rows = quality.quality_scores(docs, docs.where("doc_id < 20").select("doc_id")).where("not kept").collect()
+    assert 20 in [row.doc_id for row in rows] and len(rows) == 1
 
 
 def test_noise_is_rejected_and_prose_kept(spark, documents):
