@@ -2,8 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney model over characters. It has a row for
 every n-gram of the documents, so it grows with them and stays spread over the cluster. A
-document is rejected when it surprises the model far more than the trusted documents of
-its language do.
+document is rejected when it surprises the model far more, or far less, than the trusted
+documents of its language do.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ TAIL_CHARACTERS = 3
 COMMON_GRAMS = 250_000
 # Characters whose n-grams are counted at once.
 CHUNK_CHARS = 1_000_000
-# A language's threshold lies this many times as far above the median perplexity of its
-# trusted documents as their 95% quantile does. Both quantiles are steady even for a
-# language with few trusted documents, which the extreme ones are not.
-SPREADS = 8.0
+# A language's limits lie this many times as far from the median perplexity of its trusted
+# documents as their 5% and 95% quantiles do. These are steady even for a language with few
+# trusted documents, which the extreme ones are not. Chosen on labelled documents that
+# trained no model.
+LOW_SPREADS = 4.0
+HIGH_SPREADS = 5.0
 
 
 def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -191,12 +193,13 @@ def perplexities(texts: DataFrame, model: DataFrame, common_grams: int = COMMON_
 
 
 def quality_scores(documents: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   lang_col: str = "lang", spreads: float = SPREADS) -> DataFrame:
+                   lang_col: str = "lang", low_spreads: float = LOW_SPREADS,
+                   high_spreads: float = HIGH_SPREADS) -> DataFrame:
     """One row per document: ``doc_id, lang, perplexity, kept``.
 
     ``trusted_ids`` has one column, the ids of trusted documents. Their texts, all of them,
-    train the model, and their perplexities set each language's threshold. A language
-    without trusted documents, and a null one, uses the threshold of all trusted documents.
+    train the model, and their perplexities set each language's limits. A language
+    without trusted documents, and a null one, uses the limits of all trusted documents.
     Null and empty texts have no perplexity and are rejected; without trusted texts every
     other document is kept. Repeated rows stay, and other columns are ignored.
     """
@@ -205,11 +208,13 @@ def quality_scores(documents: DataFrame, trusted_ids: DataFrame, id_col: str = "
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     known = texts.join(bounded_broadcast(trusted), "doc_id", "left").withColumn("trusted", F.col("trusted").isNotNull())
     scores = work.save(perplexities(known, train(known)), "scores")
-    median, high = (F.percentile_approx("perplexity", share, 10_000) for share in (0.5, 0.95))
-    threshold = median + spreads * (high - median)
-    overall = scores.where("trusted").agg(threshold.alias("overall"))
-    by_language = scores.where("trusted and lang is not null").groupBy("lang").agg(threshold.alias("own"))
-    highest = F.coalesce("own", "overall", F.lit(float("inf")))
+    low, median, high = (F.percentile_approx("perplexity", share, 10_000) for share in (0.05, 0.5, 0.95))
+    limits = F.struct((median - low_spreads * (median - low)).alias("lowest"),
+                      (median + high_spreads * (high - median)).alias("highest"))
+    overall = scores.where("trusted").agg(limits.alias("overall"))
+    by_language = scores.where("trusted and lang is not null").groupBy("lang").agg(limits.alias("own"))
+    lowest = F.coalesce("own.lowest", "overall.lowest", F.lit(0.0))
+    highest = F.coalesce("own.highest", "overall.highest", F.lit(float("inf")))
     return (scores.join(bounded_broadcast(by_language), "lang", "left").join(F.broadcast(overall))
             .select("doc_id", "lang", "perplexity",
-                    F.coalesce(F.col("perplexity") <= highest, F.lit(False)).alias("kept")))
+                    F.coalesce(F.col("perplexity").between(lowest, highest), F.lit(False)).alias("kept")))

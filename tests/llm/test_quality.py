@@ -52,6 +52,14 @@ def test_noise_is_rejected_and_prose_kept(spark, documents):
     assert [row.doc_id for row in rows if not row.kept] == [30, 31, 32]
 
 
+def test_text_far_more_predictable_than_trusted_text_is_rejected(documents):
+    # Made-up text: random letters, and one letter over and over, which a single trusted document has too.
+    chance = random.Random(1)
+    docs = documents(["".join(chance.choice("abcdefgh ") for _ in range(500)) for _ in range(40)] + ["z" * 2_000] * 2)
+    rows = quality.quality_scores(docs, docs.where("doc_id <= 40").select("doc_id")).where("not kept").collect()
+    assert sorted(row.doc_id for row in rows) == [40, 41]
+
+
 def test_empty_tables(documents):
     nothing = documents([]).select("doc_id")
     assert quality.quality_scores(documents([]), nothing).count() == 0
