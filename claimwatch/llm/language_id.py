@@ -56,8 +56,10 @@ def language_dictionaries(labelled: DataFrame, documents: int = DICTIONARY_DOCUM
     counts = usable.groupBy("lang").agg(F.count("*").alias("rows"))
     # Twice the wanted number passes the threshold on average; the aggregate keeps the first.
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    # A quotient, since the product of order and rows can exceed 64 bits.
+    highest = F.expr(f"{((2 * documents) << 40) - 1}L div rows")
     middle = F.greatest(F.floor(F.length("text") / 2) - chars // 2, F.lit(0)).cast("int") + 1
-    chosen = (usable.join(bounded_broadcast(counts), "lang").where(order * F.col("rows") < (2 * documents) << 40)
+    chosen = (usable.join(bounded_broadcast(counts), "lang").where(order <= highest)
               .select("lang", order.alias("order"), F.substring("text", middle, F.lit(chars)).alias("part"))
               .groupBy("lang").agg(F.slice(F.array_sort(F.collect_set(F.struct("order", "part"))), 1, documents)
                                    .alias("parts")))

@@ -32,6 +32,11 @@ def test_nothing_learned_and_no_documents(spark, documents):
     assert identify_languages(documents([]), dictionaries(spark)).count() == 0
 
 
+def test_a_language_with_millions_of_texts(spark):
+    texts = spark.range(9_000_000).selectExpr("concat('word ', id) AS text", "'en' AS lang")
+    assert language_dictionaries(texts)["en"].count(b"word") == 200
+
+
 def test_held_out_accuracy(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     truth = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang")
