@@ -20,9 +20,12 @@ NEAR_COPY_PERCENT = 80
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose perplexity the threshold of their language accepts."""
+    """Documents whose perplexity the limits of their language accept.
+
+    A document without an id cannot be matched with its score and stays, as in later stages.
+    """
     scores = quality.quality_scores(docs, jobs.trusted_documents(spark, sf_dir))
-    return docs.join(scores.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(scores.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ def test_stages_keep_the_columns_and_take_effect(spark, base):
         assert 0 < kept.count() <= docs.count()
 
 
+def test_a_document_without_an_id_passes_the_quality_stage(spark, base):
+    docs = spark.read.parquet(f"{base}/documents.parquet").selectExpr("nullif(doc_id, 1) AS doc_id", "text", "lang")
+    assert corpus_pipeline.keep_good(spark, docs, base).where("doc_id IS NULL").count() == 1
+
+
 def test_whole_pipeline(spark, base):
     tokens = corpus_pipeline.run(spark, base)
     assert tokens.columns == ["doc_id", "tokens"]
