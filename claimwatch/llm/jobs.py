@@ -18,6 +18,7 @@ from claimwatch.llm import (
     language_id,
     line_dedup,
     near_dedup,
+    packing,
     quality,
     substring_dedup,
 )
@@ -40,9 +41,9 @@ def chat_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return chat.format_chats(read_table(spark, base_dir, "conversations"))
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in ``folder``, or in the folder TOKENIZER_DIR names."""
-    return byte_bpe.read_definition(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def tokenizer_definition(folder: str | None = None, file: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's vocabulary in ``folder``, or in the folder TOKENIZER_DIR names."""
+    return byte_bpe.read_definition(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
 
 
 def token_digests_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,3 +87,9 @@ def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_strings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, how much of it repeats earlier text, and a digest of the rest."""
     return substring_dedup.repeated_strings(read_table(spark, base_dir, "documents"))
+
+
+def packing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every piece of every document, its sequence and place there."""
+    return packing.packed_documents(read_table(spark, base_dir, "documents"),
+                                    tokenizer_definition(file="word_bpe_49k.json"))
