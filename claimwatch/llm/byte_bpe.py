@@ -156,6 +156,19 @@ def _tokenizer(definition: str) -> ByteBPE:
     return _loaded[definition]
 
 
+def _packed_ids(texts: pa.Array, tokenizer: ByteBPE) -> pa.Array:
+    packed = [tokenizer.encode(text or "") for text in texts.to_pylist()]
+    ends = np.cumsum([0, *[len(ids) // 4 for ids in packed]], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _texts_of(rows: pa.Array, tokenizer: ByteBPE) -> pa.Array:
+    rows = rows.fill_null([]) if rows.null_count else rows
+    flat, lengths = rows.flatten().to_numpy(zero_copy_only=False), rows.value_lengths().to_numpy()
+    parts = np.split(flat, np.cumsum(lengths)[:-1])[:len(rows)]
+    return pa.array([tokenizer.decode(part) for part in parts], pa.string())
+
+
 def encoded(text: Column, definition: str) -> Column:
     """The token ids of a text column, as an array; null and empty texts have none.
 
@@ -163,10 +176,7 @@ def encoded(text: Column, definition: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(definition)
-        packed = [tokenizer.encode(text or "") for text in texts.to_pylist()]
-        ends = np.cumsum([0, *[len(ids) // 4 for ids in packed]], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return _packed_ids(texts, _tokenizer(definition))
 
     return encode(text)
 
@@ -175,14 +185,24 @@ def decoded(ids: Column, definition: str) -> Column:
     """The text of an array of token ids, special tokens included; null ids give an empty text."""
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(definition)
-        rows = rows.fill_null([]) if rows.null_count else rows
-        flat, lengths = rows.flatten().to_numpy(zero_copy_only=False), rows.value_lengths().to_numpy()
-        return pa.array([tokenizer.decode(part) for part in np.split(flat, np.cumsum(lengths)[:-1])][:len(rows)])
+        return _texts_of(rows, _tokenizer(definition))
 
     return decode(ids)
 
 
+def round_trip(text: Column, definition: str) -> Column:
+    """``ids`` and ``text`` in one struct: the token ids of a text, and the text they decode to.
+
+    Spark would encode each text twice if ``decoded`` were applied to ``encoded``.
+    """
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def convert(texts: pa.Array) -> pa.Array:
+        ids = _packed_ids(texts, _tokenizer(definition))
+        return pa.StructArray.from_arrays([ids, _texts_of(ids, _tokenizer(definition))], ["ids", "text"])
+
+    return convert(text)
+
+
 def token_digests(documents: DataFrame, definition: str, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per document: its token count and digests of its ids and of their decoding.
@@ -191,9 +211,8 @@ def token_digests(documents: DataFrame, definition: str, id_col: str = "doc_id",
     commas), ``decoded_sha256`` (of the text decoded from the ids). A null text counts as
     empty. Repeated rows and null ids are kept as they are, other columns ignored.
     """
-    tokens = documents.select(F.col(id_col).alias("doc_id"),
-                              encoded(F.col(text_col), definition).alias("ids"))
+    tokens = documents.select(F.col(id_col).alias("doc_id"), round_trip(F.col(text_col), definition).alias("coded"))
     return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), definition), 256).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimwatch.llm import (
     byte_bpe,
     chat,
+    collocations,
     decontaminate,
     exact_dedup,
     language_id,
@@ -93,3 +94,8 @@ def packing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every piece of every document, its sequence and place there."""
     return packing.packed_documents(read_table(spark, base_dir, "documents"),
                                     tokenizer_definition(file="word_bpe_49k.json"))
+
+
+def collocations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best phrases of each language, with their counts and scores."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))

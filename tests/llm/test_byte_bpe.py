@@ -58,3 +58,10 @@ def test_digests_of_whole_documents(path, library, documents):
         digests = [hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text or "")]
         assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
     assert byte_bpe.token_digests(documents([]), byte_bpe.read_definition(path)).count() == 0
+
+
+def test_each_text_is_encoded_once(path, documents):
+    digests = byte_bpe.token_digests(documents(["a"]), byte_bpe.read_definition(path))
+    evaluated = [line for line in digests._jdf.queryExecution().executedPlan().toString().splitlines()
+                 if "ArrowEvalPython" in line]
+    assert len(evaluated) == 1 and evaluated[0].count("convert(") == 1
