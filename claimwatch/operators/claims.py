@@ -71,8 +71,8 @@ def claim_threshold(claims: DataFrame, k: float = 1.0) -> DataFrame:
     return claims.agg(_threshold_expr(k).alias("threshold"))
 
 
-def above_threshold(claims: DataFrame, threshold: DataFrame | float) -> DataFrame:
-    """Rows whose amount is strictly above the threshold; null amounts are dropped.
+def is_above(threshold: DataFrame | float) -> Column:
+    """Whether ``amount`` is strictly above the threshold; null for a null amount.
 
     ``threshold`` is a number or a one-row DataFrame with a ``threshold`` column. A
     frame becomes a scalar subquery: it is computed once, before the claims scan.
@@ -82,8 +82,12 @@ def above_threshold(claims: DataFrame, threshold: DataFrame | float) -> DataFram
     """
     limit = threshold.select("threshold").scalar() if isinstance(threshold, DataFrame) \
         else F.lit(threshold)
-    cents = F.floor(limit.cast("decimal(30,8)"), F.lit(2)).cast(AMOUNT)
-    return claims.where(F.col("amount") > cents)
+    return F.col("amount") > F.floor(limit.cast("decimal(30,8)"), F.lit(2)).cast(AMOUNT)
+
+
+def above_threshold(claims: DataFrame, threshold: DataFrame | float) -> DataFrame:
+    """Rows whose amount is strictly above the threshold; null amounts are dropped."""
+    return claims.where(is_above(threshold))
 
 
 def order_by_amount(claims: DataFrame) -> DataFrame:
@@ -158,3 +162,21 @@ def claims_as_of(claims: DataFrame, cutoff) -> DataFrame:
 def suspicious_claims_as_of(claims: DataFrame, cutoff, k: float = 1.0) -> DataFrame:
     """Expensive-claim report with threshold and rows from the same snapshot."""
     return suspicious_claims(claims_as_of(claims, cutoff), k)
+
+
+def report_changes(claims: DataFrame, earlier, later) -> DataFrame:
+    """What entered or left the expensive-claim report between two points in time.
+
+    Columns: ``id, patient_id, amt, change, copies``. Each report is that of
+    ``suspicious_claims_as_of``, with the threshold of its own snapshot, so an old claim can
+    enter or leave when the threshold moves. ``change`` is ``entered`` or ``left`` and ``copies``
+    how many more or fewer equal rows the later report has.
+    """
+    signed = []
+    for cutoff, sign in ((earlier, -1), (later, 1)):
+        known = claims_as_of(claims, cutoff)
+        flagged = claim_report(above_threshold(known, claim_threshold(known)))
+        signed.append(flagged.select("id", "patient_id", "amt", F.lit(sign).alias("sign")))
+    return signed[0].unionByName(signed[1]).groupBy("id", "patient_id", "amt").agg(F.sum("sign").alias("change")).where(
+        "change != 0").select("id", "patient_id", "amt", F.when(F.col("change") > 0, "entered").otherwise("left").alias("change"),
+                              F.abs("change").alias("copies"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimwatch.functions.hashing import is_marked
 from claimwatch.functions.joins import bounded_broadcast
-from claimwatch.operators.claims import claim_threshold
+from claimwatch.operators.claims import claim_threshold, is_above
 from claimwatch.operators.duplicates import duplicate_prescriptions
 from claimwatch.operators.messages import merge_copies, parsed, with_alias
 from claimwatch.schemas import AMOUNT
@@ -66,8 +66,7 @@ def expensive_claim_recall(claims: DataFrame, flat: bool = True, factor: int = 3
     """
     source = claims.withColumn("amount", F.lit(42).cast(AMOUNT)) if flat else claims
     planted = inject_expensive_claims(source, factor, one_in, seed)
-    limit = claim_threshold(planted, k).scalar()
-    flag = F.coalesce(F.col("amount") > limit, F.lit(False))
+    flag = F.coalesce(is_above(claim_threshold(planted, k)), F.lit(False))
     hit = F.col("injected") & F.col("amount").isNotNull()
     counts = planted.agg(
         F.count(F.lit(1)).alias("claim_count"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +91,14 @@ def suspicious_claims_as_of_job(spark: SparkSession, base_dir: str,
     return ops.suspicious_claims_as_of(_claims(spark, base_dir), cutoff)
 
 
+def report_changes_job(spark: SparkSession, base_dir: str, earlier=None, later=None) -> DataFrame:
+    """Changes of the expensive-claim report between two times, by default over the last 7 days of claims."""
+    claims = _claims(spark, base_dir)
+    later = later or claims.agg(F.max("created_at")).first()[0]
+    earlier = earlier or later and later - dt.timedelta(days=7)
+    return ops.report_changes(claims, earlier, later)
+
+
 CLAIM_STATS_SQL = """
 SELECT count(*) AS claim_count, count(amount) AS amount_count,
        avg(amount)::DOUBLE AS mean_amount, stddev_pop(amount) AS stddev_pop_amount
@@ -142,3 +152,17 @@ ORDER BY amount DESC, id ASC NULLS LAST
 """
 
 SUSPICIOUS_CLAIMS_REPORT_SQL = SUSPICIOUS_CLAIMS_SQL
+
+REPORT_CHANGES_SQL = """
+WITH times AS (SELECT max(created_at) AS later, max(created_at) - INTERVAL 7 DAY AS earlier FROM claims),
+     t AS (SELECT avg(amount) FILTER (created_at <= earlier)::DOUBLE
+                  + stddev_pop(amount) FILTER (created_at <= earlier) AS before,
+                  avg(amount) FILTER (created_at <= later)::DOUBLE
+                  + stddev_pop(amount) FILTER (created_at <= later) AS after FROM claims, times),
+     c AS (SELECT id, patient_id, format('{:,.2f}', amount) AS amt,
+                  count(*) FILTER (created_at <= later AND amount > after)
+                  - count(*) FILTER (created_at <= earlier AND amount > before) AS more
+           FROM claims, times, t WHERE amount IS NOT NULL GROUP BY ALL)
+SELECT id, patient_id, amt, CASE WHEN more > 0 THEN 'entered' ELSE 'left' END AS change, abs(more) AS copies
+FROM c WHERE more <> 0
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.operators import messages as ops
+from claimwatch.operators.offsets import offset_ranges
 from claimwatch.schemas import MESSAGES
 from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table
@@ -31,6 +32,11 @@ def topic_message_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.message_values(read_table(spark, base_dir, "hl7_topic"))
 
 
+def topic_offset_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ranges of topic offsets that arrived, and those that were lost."""
+    return offset_ranges(read_table(spark, base_dir, "hl7_topic"))
+
+
 def message_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.message_segments(_archive(spark, base_dir))
 
@@ -208,3 +214,14 @@ SELECT order_id AS msg_id, ordered_at AS event_ts,
        || 'RXE||' || order_id::VARCHAR || '^' || drug || ' ORDERED' AS value
 FROM o
 """
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH r AS (SELECT topic, partition, "offset" AS o, min(timestamp) AS ts FROM hl7_topic GROUP BY ALL),
+     n AS (SELECT *, o - row_number() OVER (PARTITION BY topic, partition ORDER BY o) AS run FROM r),
+     g AS (SELECT topic, partition, min(o) AS first_offset, max(o) AS last_offset, true AS arrived,
+                  arg_min(ts, o) AS first_ts, arg_max(ts, o) AS last_ts FROM n GROUP BY topic, partition, run),
+     l AS (SELECT *, lead(first_offset) OVER (PARTITION BY topic, partition ORDER BY first_offset) AS next FROM g)
+SELECT * FROM g
+UNION ALL
+SELECT topic, partition, last_offset + 1, next - 1, false, NULL, NULL FROM l WHERE next IS NOT NULL
+"""

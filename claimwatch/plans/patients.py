@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwatch.operators import patients as ops
+from claimwatch.operators import treatment
+from claimwatch.operators.billing import match_claims
 from claimwatch.plans.detection import DUPLICATE_PRESCRIPTIONS_SQL, duplicate_prescriptions_job
 from claimwatch.session import work_path
+from claimwatch.plans.synonyms import ACCEPTED_SYNONYMS_SQL
 from claimwatch.sources.tables import read_table
 from claimwatch.sources.versions import new_version
 
@@ -24,6 +27,23 @@ def suspicious_patients_job(spark: SparkSession, base_dir: str, report_path: str
     return spark.read.schema(found.schema).parquet(report)
 
 
+def claim_order_matches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each billed claim with the order it bills, claims without one, and orders never billed."""
+    return match_claims(read_table(spark, base_dir, "claims"), read_table(spark, base_dir, "rx_orders"))
+
+
+def concurrent_prescriptions_job(spark: SparkSession, base_dir: str, supply="30 days") -> DataFrame:
+    """The most different drugs that each patient had at once."""
+    return treatment.concurrent_prescriptions(read_table(spark, base_dir, "rx_orders"),
+                                              read_table(spark, base_dir, "drug_synonyms"), supply)
+
+
+def order_price_outliers_job(spark: SparkSession, base_dir: str, times: float = 10) -> DataFrame:
+    """Orders priced far above the median of their drug."""
+    return treatment.price_outliers(read_table(spark, base_dir, "rx_orders"),
+                                    read_table(spark, base_dir, "drug_synonyms"), times)
+
+
 CLAIMS_ORDERS_RECONCILIATION_SQL = """
 WITH c AS (SELECT patient_id, count(*) AS n, coalesce(sum(amount), 0) AS total FROM claims GROUP BY patient_id),
      o AS (SELECT patient_id, count(*) AS n, coalesce(sum(amount::DOUBLE), 0) AS total
@@ -43,3 +63,50 @@ SELECT coalesce(e.patient_id, d.patient_id) AS patient_id, coalesce(e.n, 0) AS e
        coalesce(e.total, 0) AS expensive_amount, coalesce(d.n, 0) AS duplicate_pairs
 FROM e FULL JOIN d ON e.patient_id = d.patient_id
 """
+
+# A claim finds no order when orders so far less claims so far falls below its lowest point;
+# otherwise the n-th claim with an order bills the n-th order.
+CLAIM_ORDER_MATCHES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, ordered_at, patient_id, try_cast(amount::DOUBLE AS DECIMAL(18, 2)) AS amount
+           FROM rx_orders),
+     e AS (SELECT id AS claim_id, created_at, NULL::BIGINT AS order_id, NULL::TIMESTAMPTZ AS ordered_at,
+                  patient_id, amount, 1 AS claim, coalesce(created_at, 'infinity'::TIMESTAMPTZ) AS moment FROM claims
+           UNION ALL SELECT NULL, NULL, order_id, ordered_at, patient_id, amount, 0, ordered_at FROM o),
+     s AS (SELECT *, sum(claim) OVER w AS claims, sum(1 - claim) OVER w AS orders, sum(1 - 2 * claim) OVER w AS balance,
+                  row_number() OVER w AS place
+           FROM e WHERE patient_id IS NOT NULL AND amount IS NOT NULL
+           WINDOW w AS (PARTITION BY patient_id, amount ORDER BY moment, claim, order_id, claim_id NULLS LAST
+                        ROWS UNBOUNDED PRECEDING)),
+     l AS (SELECT *, least(0, min(balance) OVER (PARTITION BY patient_id, amount ORDER BY place
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS lowest FROM s),
+     c AS (SELECT *, CASE WHEN balance >= lowest THEN claims + lowest END AS nth FROM l WHERE claim = 1),
+     p AS (SELECT * FROM l WHERE claim = 0)
+SELECT c.claim_id, c.created_at, p.order_id, p.ordered_at, coalesce(c.patient_id, p.patient_id) AS patient_id,
+       coalesce(c.amount, p.amount) AS amount,
+       CASE WHEN p.claim IS NULL THEN 'no_order' WHEN c.claim IS NULL THEN 'unbilled' ELSE 'matched' END AS status
+FROM c FULL JOIN p ON c.patient_id = p.patient_id AND c.amount = p.amount AND c.nth = p.orders
+UNION ALL
+SELECT claim_id, created_at, order_id, ordered_at, patient_id, amount,
+       CASE claim WHEN 1 THEN 'no_order' ELSE 'unbilled' END
+FROM e WHERE patient_id IS NULL OR amount IS NULL
+"""
+
+CONCURRENT_PRESCRIPTIONS_SQL = f"""
+WITH a AS ({ACCEPTED_SYNONYMS_SQL}),
+     o AS (SELECT DISTINCT patient_id, ordered_at, drug_group, CASE WHEN drug_group IS NULL THEN o.drug END AS other
+           FROM rx_orders o LEFT JOIN a ON o.drug = a.drug WHERE o.drug IS NOT NULL),
+     t AS (SELECT DISTINCT patient_id, ordered_at AS moment FROM o),
+     n AS (SELECT t.patient_id, t.moment, count(DISTINCT (o.drug_group, o.other)) AS drugs
+           FROM t JOIN o ON o.patient_id = t.patient_id AND o.ordered_at <= t.moment AND o.ordered_at > t.moment - INTERVAL 720 HOUR
+           GROUP BY ALL)
+SELECT patient_id, max(drugs) AS max_drugs, arg_max(moment, (drugs, -epoch_us(moment))) AS reached_at FROM n GROUP BY patient_id
+"""
+
+ORDER_PRICE_OUTLIERS_SQL = f"""
+WITH a AS ({ACCEPTED_SYNONYMS_SQL}),
+     o AS (SELECT DISTINCT order_id, patient_id, o.drug, drug_group, amount
+           FROM rx_orders o JOIN a ON o.drug = a.drug WHERE isfinite(amount)),
+     u AS (SELECT drug_group, median(amount::DOUBLE) AS usual_amount FROM o GROUP BY drug_group)
+SELECT order_id, patient_id, drug, o.drug_group, amount, usual_amount
+FROM o JOIN u USING (drug_group) WHERE usual_amount > 0 AND amount::DOUBLE > 10 * usual_amount
+"""
