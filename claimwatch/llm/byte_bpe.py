@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -116,7 +117,8 @@ class ByteBPE:
             end -= length_to[end]
         return array("i", reversed(ids)).tobytes()
 
-    def _encode_plain(self, text: str) -> bytes:
+    def encode_ordinary(self, text: str) -> bytes:
+        """The ids of a text in which special tokens mean nothing."""
         # A lone space between two other characters starts a word, so the text can be cut
         # there and repeated pieces looked up.
         lone = not (text[:1].isspace() or text[-1:].isspace() or self.wide_gap.search(text))
@@ -125,12 +127,12 @@ class ByteBPE:
 
     def encode(self, text: str) -> bytes:
         if self.cut_special is None or not text:
-            return self._encode_plain(text)
+            return self.encode_ordinary(text)
         out, at = [], 0
         for found in self.cut_special.finditer(text):
-            out += [self._encode_plain(text[at:found.start()]), np.int32(self.special[found[0]]).tobytes()]
+            out += [self.encode_ordinary(text[at:found.start()]), np.int32(self.special[found[0]]).tobytes()]
             at = found.end()
-        return b"".join([*out, self._encode_plain(text[at:])])
+        return b"".join([*out, self.encode_ordinary(text[at:])])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that are no UTF-8 become U+FFFD."""
@@ -156,8 +158,8 @@ def _tokenizer(definition: str) -> ByteBPE:
     return _loaded[definition]
 
 
-def _packed_ids(texts: pa.Array, tokenizer: ByteBPE) -> pa.Array:
-    packed = [tokenizer.encode(text or "") for text in texts.to_pylist()]
+def _packed_ids(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    packed = [encode(text or "") for text in texts.to_pylist()]
     ends = np.cumsum([0, *[len(ids) // 4 for ids in packed]], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -169,14 +171,16 @@ def _texts_of(rows: pa.Array, tokenizer: ByteBPE) -> pa.Array:
     return pa.array([tokenizer.decode(part) for part in parts], pa.string())
 
 
-def encoded(text: Column, definition: str) -> Column:
+def encoded(text: Column, definition: str, special: bool = True) -> Column:
     """The token ids of a text column, as an array; null and empty texts have none.
 
-    Special tokens written out in a text become their ids; none are added.
+    Special tokens written out in a text become their ids; none are added. Without
+    ``special`` they are ordinary text, so that no text can contain a special id.
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _packed_ids(texts, _tokenizer(definition))
+        tokenizer = _tokenizer(definition)
+        return _packed_ids(texts, tokenizer.encode if special else tokenizer.encode_ordinary)
 
     return encode(text)
 
@@ -197,7 +201,7 @@ def round_trip(text: Column, definition: str) -> Column:
     """
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def convert(texts: pa.Array) -> pa.Array:
-        ids = _packed_ids(texts, _tokenizer(definition))
+        ids = _packed_ids(texts, _tokenizer(definition).encode)
         return pa.StructArray.from_arrays([ids, _texts_of(ids, _tokenizer(definition))], ["ids", "text"])
 
     return convert(text)

@@ -45,10 +45,10 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     turns = _numbered_turns(conversations.where(F.col("conv_id").isNotNull()))
     last = Window.partitionBy("conv_id")
     turns = turns.withColumn("n", F.count("*").over(last))
-    whole = turns.where("k = n").select("conv_id", "n", "k", "h1", "h2")
+    # Equal conversations merge before they are shuffled.
+    whole = turns.where("k = n").groupBy("k", "h1", "h2").agg(F.min("conv_id").alias("conv_id"))
     continued = turns.where("k < n").select("k", "h1", "h2").distinct()
-    maximal = (whole.join(continued, ["k", "h1", "h2"], "left_anti")
-               .groupBy("k", "h1", "h2").agg(F.min("conv_id").alias("conv_id")).select("conv_id"))
+    maximal = whole.join(continued, ["k", "h1", "h2"], "left_anti").select("conv_id")
     rendered = F.concat(F.lit(TURN_START), _escaped(F.col("role")), F.lit("\n"),
                         _escaped(F.col("text")), F.lit(TURN_END + "\n"))
     return (turns.join(maximal, "conv_id", "left_semi")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 4_000_000
+# Blocks that one task reads, where there are enough to keep all cores busy.
+TASK_BLOCKS = 64
 
 
 def _separators(path: str, first: int, tokens: int, dtype: str, separator: int) -> np.ndarray:
@@ -46,7 +48,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, dtype: str = "<
         "file", "file_tokens", F.explode(F.sequence(
             F.lit(0).cast("long"), F.col("file_tokens") - 1, F.lit(block_tokens).cast("long"))).alias("first")
     ).withColumn("tokens", F.least(F.lit(block_tokens), F.col("file_tokens") - F.col("first")))
-    tasks = max(spark.sparkContext.defaultParallelism, blocks.count())
+    tasks = max(3 * spark.sparkContext.defaultParallelism, -(-blocks.count() // TASK_BLOCKS))
     blocks = blocks.repartition(tasks, "file", "first")
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,6 +37,12 @@ def test_every_vocabulary_entry_and_odd_texts(own, library):
         assert same(own, library, text)
 
 
+def test_special_tokens_as_ordinary_text(path, own, documents):
+    text = "a<|endoftext|> b"
+    ids = documents([text]).select(byte_bpe.encoded("text", byte_bpe.read_definition(path), special=False)).first()[0]
+    assert own.decode(np.array(ids)) == text and not set(ids) & set(own.special.values())
+
+
 def test_random_texts(own, library):
     chance = random.Random(3)
     for _ in range(3_000):

@@ -1,3 +1,5 @@
+import random
+
 from claimwatch.llm.chat import format_chats
 
 # All turns here are made up for the test.
@@ -30,3 +32,19 @@ def test_nulls_and_no_rows(spark):
     assert formatted(spark, []) == {}
     assert formatted(spark, [(None, 0, "user", "a", 0)]) == {}
     assert formatted(spark, [(1, None, "user", "a", 0), (1, 0, "user", "b", 0)])[1].n_turns == 2
+
+
+def expected(conversations):
+    """Of all conversations, those that are no opening of another, and the first of equal ones."""
+    return {c for c, turns in conversations.items() if not any(
+        other[:len(turns)] == turns and (len(other) > len(turns) or o < c) for o, other in conversations.items())}
+
+
+def test_equals_brute_force(spark):
+    """Made-up conversations of few distinct turns, so that many open, equal or continue others."""
+    chance = random.Random(3)
+    conversations = {c: [chance.choice("ab") for _ in range(chance.randint(1, 5))] for c in range(80)}
+    conversations |= {c: ["a", "b", "a"] for c in range(100, 160)}
+    rows = [(c, k, "user", text) for c, turns in conversations.items() for k, text in enumerate(turns)]
+    chats = format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert {row.conv_id for row in chats.collect()} == expected(conversations)
