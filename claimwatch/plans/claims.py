@@ -13,7 +13,7 @@ from claimwatch.schemas import CLAIM_REPORT, CLAIMS
 from claimwatch.session import work_path
 from claimwatch.sources.report import write_report
 from claimwatch.sources.tables import read_table
-from claimwatch.sources.versions import latest_version, new_version
+from claimwatch.sources.versions import latest_version, write_version
 
 # Default bound for the fixed-threshold filter, and the snapshot time of the
 # as-of report: the first quarter of 2026, UTC.
@@ -67,9 +67,8 @@ def write_claims_quarantine(claims: DataFrame, clean_path: str, quarantine_path:
     """
     labelled = ops.claim_violations(claims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (labelled.where(F.col("violation").isNull()).select(*ops.CLAIM_COLUMNS)
-         .write.parquet(new_version(clean_path)))
-        labelled.where(F.col("violation").isNotNull()).write.parquet(new_version(quarantine_path))
+        write_version(labelled.where(F.col("violation").isNull()).select(*ops.CLAIM_COLUMNS), clean_path)
+        write_version(labelled.where(F.col("violation").isNotNull()), quarantine_path)
     finally:
         labelled.unpersist()
 

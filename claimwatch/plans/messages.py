@@ -11,7 +11,7 @@ from claimwatch.operators.offsets import offset_ranges
 from claimwatch.schemas import MESSAGES
 from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table
-from claimwatch.sources.versions import latest_version, new_version
+from claimwatch.sources.versions import latest_version, write_version
 
 # A minimal HL7 2.3 pharmacy order with placeholders for the order's values; segments
 # are separated by CR. PID-2 carries the patient key, RXE-2.2 starts with the drug name
@@ -74,12 +74,10 @@ def load_prescriptions(messages: DataFrame, prescriptions_path: str,
     """
     parsed = ops.merge_copies(ops.parsed(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (parsed.where(F.col("error").isNull())
-         .select("msg_id", "event_ts", "patient_id", "drug", "brand")
-         .write.parquet(new_version(prescriptions_path)))
-        (parsed.where(F.col("error").isNotNull())
-         .select("msg_id", "event_ts", "error", "value")
-         .write.parquet(new_version(quarantine_path)))
+        write_version(parsed.where(F.col("error").isNull())
+                      .select("msg_id", "event_ts", "patient_id", "drug", "brand"), prescriptions_path)
+        write_version(parsed.where(F.col("error").isNotNull())
+                      .select("msg_id", "event_ts", "error", "value"), quarantine_path)
     finally:
         parsed.unpersist()
 

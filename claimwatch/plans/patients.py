@@ -11,7 +11,7 @@ from claimwatch.plans.detection import DUPLICATE_PRESCRIPTIONS_SQL, duplicate_pr
 from claimwatch.session import work_path
 from claimwatch.plans.synonyms import ACCEPTED_SYNONYMS_SQL
 from claimwatch.sources.tables import read_table
-from claimwatch.sources.versions import new_version
+from claimwatch.sources.versions import write_version
 
 
 def claims_orders_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,9 +21,8 @@ def claims_orders_reconciliation_job(spark: SparkSession, base_dir: str) -> Data
 
 def suspicious_patients_job(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
     """Write the list of suspicious patients as the new version of the report; return it read back."""
-    report = new_version(report_path or work_path(spark, "suspicious-patients"))
     found = ops.suspicious_patients(read_table(spark, base_dir, "claims"), duplicate_prescriptions_job(spark, base_dir))
-    found.write.parquet(report)
+    report = write_version(found, report_path or work_path(spark, "suspicious-patients"))
     return spark.read.schema(found.schema).parquet(report)
 
 

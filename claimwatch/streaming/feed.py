@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from claimwatch.operators.feed import feed_claims, feed_messages
 from claimwatch.sources.jdbc import write_claims_jdbc
 from claimwatch.sources.topic import as_records, write_messages
-from claimwatch.streaming.sinks import batch_folder, read_batches, write_batch
+from claimwatch.streaming.sinks import batch_folder, key_block, unseen, write_batch, write_blocks
 
 Writer = Callable[[DataFrame, int], None]
 
@@ -62,21 +62,13 @@ def claims_table_sink(url: str, table: str, props: Mapping[str, str], markers: s
         lambda df, _: write_claims_jdbc(df, url, table, props, batch_size), markers)
 
 
-def _unsent(orders: DataFrame, batch_id: int, sent: str) -> DataFrame:
-    """The orders that no earlier batch sent."""
-    low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    earlier = read_batches(orders.sparkSession, sent, "order_id long").where(
-        (F.col("batch_id") < batch_id) & F.col("order_id").between(low, high))
-    return orders.join(earlier, "order_id", "left_anti")
-
-
 def fan_out(mode: str, synonyms: DataFrame, template: str,
             message_sink: Writer | None = None, claim_sink: Writer | None = None,
             one_in: int = 512, seed: str = "42", sent: str | None = None) -> Writer:
     """A ``foreachBatch`` writer sending each batch of orders to the chosen sinks.
 
     ``sent`` is a folder for the ids of orders already sent. With it, an order that comes
-    again in a later batch is dropped; only the range of ids in the batch is looked up.
+    again in a later batch is dropped; only the blocks of ids that the batch touches are looked up.
     """
     if mode not in ("k", "d", "kd"):
         raise ValueError(f"mode must be k, d or kd, not {mode!r}")
@@ -84,7 +76,7 @@ def fan_out(mode: str, synonyms: DataFrame, template: str,
         raise ValueError(f"mode {mode!r} needs its sinks")
 
     def write(orders: DataFrame, batch_id: int) -> None:
-        fresh = _unsent(orders, batch_id, sent) if sent else orders
+        fresh = unseen(orders, ["order_id"], "order_id", sent, batch_id) if sent else orders
         kept = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if "k" in mode:
@@ -93,7 +85,7 @@ def fan_out(mode: str, synonyms: DataFrame, template: str,
             if "d" in mode:
                 claim_sink(feed_claims(kept, one_in=one_in, seed=seed), batch_id)
             if sent:
-                write_batch(kept.select("order_id").distinct(), batch_id, sent)
+                write_blocks(kept.select("order_id").distinct(), key_block(F.col("order_id")), batch_id, sent)
         finally:
             kept.unpersist()
     return write

@@ -19,11 +19,20 @@ from pyspark.sql.streaming import StreamingQuery
 from claimwatch.functions import hl7
 from claimwatch.operators import claims as claim_ops
 from claimwatch.operators.messages import RECORD_ID, parsed
-from claimwatch.sources.versions import new_version
+from claimwatch.sources.versions import write_version
 from claimwatch.streaming.duplicates import duplicate_prescription_stream
-from claimwatch.streaming.sinks import append_new_records, read_batches, write_batch
+from claimwatch.streaming.sinks import (
+    append_new_records,
+    batch_folder,
+    last_batch,
+    read_blocks,
+    write_batch,
+    write_blocks,
+)
 
 DEFAULT_TRIGGER = "2 seconds"
+# The band of the largest amount that a claim can have, 10^16.
+HIGHEST_BAND = 54
 
 
 def start_stream(df: DataFrame, checkpoint: str, *, path: str | None = None,
@@ -147,45 +156,45 @@ def live_claims_report(received: str, stats: str, report: str, k: float = 1.0
                        ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer keeping the expensive-claim report current.
 
-    Each micro-batch is stored under ``received``, partitioned by amount band, and its
-    exact decimal count, sum and sum of squares under ``stats``; a retry writes neither again. The threshold comes from the summed statistics (one row per batch, never
-    the rows), and the report is rebuilt from the received rows above it. Bands below
-    the threshold's are pruned by folder, so each rebuild reads the high amounts only.
-    Each rebuild is a new version under ``report``. Of those that this writer made, it keeps
-    the last two, so that a reader can finish the one it has begun.
+    Each micro-batch is stored under ``received``, divided by amount band, and the exact
+    decimal count, sum and sum of squares of all claims so far under ``stats``, which continue
+    those of the batch before; a retry writes neither again. The threshold comes from
+    these totals, and the report is rebuilt from the received rows above it: bands below the
+    threshold's are not opened, so each rebuild reads the high amounts only. Each rebuild
+    is a new version under ``report``. The one before stays under a hidden name, so that a
+    reader can finish it; older ones that this writer made are deleted.
     """
     versions: list[str] = []
+    totals = "n long, s decimal(38,2), ss decimal(38,4)"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         amount = F.col("amount")
-        claims = (claim_ops.to_claims(batch).withColumn("amount_band", amount_band(amount))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        claims = claim_ops.to_claims(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(claims, batch_id, received, partition_by=["amount_band"])
-            write_batch(claims.agg(F.count(amount).alias("n"), F.sum(amount).alias("s"),
-                                     F.sum(amount * amount).alias("ss")), batch_id, stats)
+            write_blocks(claims, amount_band(amount), batch_id, received)
+            before = last_batch(spark, stats, batch_id)
+            counted = claims.agg(F.count(amount).alias("n"), F.sum(amount).alias("s"), F.sum(amount * amount).alias("ss"))
+            if before:
+                counted = counted.unionByName(spark.read.schema(totals).parquet(before))
+            write_batch(counted.agg(*[F.sum(c).cast(kind).alias(c) for c, kind in (
+                ("n", "long"), ("s", "decimal(38,2)"), ("ss", "decimal(38,4)"))]), batch_id, stats)
         finally:
             claims.unpersist()
-        totals = (read_batches(spark, stats, "n long, s decimal(38,2), ss decimal(38,4)").where(F.col("batch_id") <= batch_id)
-                  .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
-                  .first())
-        rows = read_batches(spark, received, claims.schema).where(F.col("batch_id") <= batch_id)
-        if not totals["n"]:
-            flagged = rows.where(F.lit(False))
+        n, s, ss = spark.read.schema(totals).parquet(batch_folder(stats, batch_id)).first()
+        if not n:
+            flagged = claims.where(F.lit(False))
         else:
-            n, s, ss = totals["n"], totals["s"], totals["ss"]
             # Exact decimal arithmetic, with room for the square of a large sum.
             with decimal.localcontext(prec=60):
                 variance, mean = max((ss - s * s / n) / n, 0), s / n
             threshold = float(mean) + k * float(variance) ** 0.5
-            flagged = claim_ops.above_threshold(
-                rows.where(F.col("amount_band") >= lowest_band(threshold)), threshold)
-        report_rows = flagged.drop("batch_id", "amount_band")
-        versions.append(new_version(report))
-        claim_ops.claim_report(claim_ops.order_by_amount(report_rows)).write.parquet(versions[-1])
+            high = read_blocks(spark, received, claims.schema, range(lowest_band(threshold), HIGHEST_BAND + 1))
+            flagged = claim_ops.above_threshold(high.where(F.col("batch_id") <= batch_id), threshold)
+        version = write_version(claim_ops.claim_report(claim_ops.order_by_amount(flagged)), report)
+        versions.append(version)
         if len(versions) > 2:
-            outdated = spark._jvm.org.apache.hadoop.fs.Path(versions.pop(0))
+            outdated = spark._jvm.org.apache.hadoop.fs.Path(versions.pop(0).replace("/version=", "/_old-"))
             outdated.getFileSystem(spark._jsc.hadoopConfiguration()).delete(outdated, True)
     return write
 

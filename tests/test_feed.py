@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -116,6 +117,10 @@ def test_reruns_replace_outputs(spark, data_dir, scratch):
     clean = claim_plans.claims_quarantine_job(spark, base, f"{scratch}/claims").count()
     bad = spark.read.parquet(latest_version(spark, f"{scratch}/claims/quarantine")).count()
     assert clean + bad == spark.read.parquet(f"{base}/claims.parquet").count()
+    # Reading the paths themselves gives the latest outputs alone, and nothing was deleted.
+    assert spark.read.parquet(f"{scratch}/prescriptions").count() == first
+    assert spark.read.parquet(f"{scratch}/claims/clean").count() == clean
+    assert spark.read.parquet(*map(str, Path(scratch).glob("prescriptions/*/*.parquet"))).count() == 2 * first
 
 
 def test_publish_stream_lands_records_once(spark, scratch):

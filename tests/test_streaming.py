@@ -11,8 +11,8 @@ from claimwatch.plans import streams
 from claimwatch.schemas import CLAIMS, TOPIC_RECORDS
 from claimwatch.sources.topic import read_message_stream
 from claimwatch.sources.versions import latest_version
-from claimwatch.streaming import jobs
-from claimwatch.streaming.sinks import read_landed, write_batch
+from claimwatch.streaming import jobs, sinks
+from claimwatch.streaming.sinks import read_blocks, read_landed, write_batch, write_blocks
 
 T0 = datetime(2026, 2, 1, 8, 0, 0)
 SYNONYMS = [("Alpha", "a"), ("Alfa", "a"), ("Beta", "b")]
@@ -176,8 +176,36 @@ def test_a_batch_appears_whole_and_once(spark, scratch):
     # What a writer leaves behind that stopped halfway.
     rows.write.partitionBy("part").parquet(f"{scratch}/table/_attempt-stopped")
     for batch_id in (0, 0, 1):
-        write_batch(rows, batch_id, f"{scratch}/table", ["part"])
+        write_batch(rows, batch_id, f"{scratch}/table")
+        write_blocks(rows, F.col("part"), batch_id, f"{scratch}/blocks")
     assert read_landed(spark, f"{scratch}/table").count() == 12
+    assert read_landed(spark, f"{scratch}/blocks").count() == 12
+
+
+def test_a_retry_adds_the_blocks_that_an_attempt_missed(spark, scratch):
+    rows = spark.range(6)
+    write_blocks(rows.where("id % 2 = 0"), F.col("id") % 2, 0, f"{scratch}/table")
+    write_blocks(rows, F.col("id") % 2, 0, f"{scratch}/table")
+    assert sorted(r.id for r in read_landed(spark, f"{scratch}/table").collect()) == list(range(6))
+
+
+def test_a_batch_opens_only_the_blocks_that_it_touches(spark, scratch, monkeypatch):
+    """Twenty batches follow each other, each in a block of its own but for one late repeat."""
+    opened = []
+
+    def read(session, path, schema, blocks):
+        found = read_blocks(session, path, schema, blocks)
+        opened.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(sinks, "read_blocks", read)
+    schema = "topic string, partition int, offset long"
+    for batch_id in range(20):
+        offsets = [batch_id * sinks.BLOCK_KEYS + n for n in range(3)] + [0] * (batch_id == 19)
+        batch = spark.createDataFrame([("t", 0, offset) for offset in offsets], schema).coalesce(1)
+        sinks.append_new_records(batch, batch_id, f"{scratch}/archive")
+    assert opened == [0] * 19 + [1]
+    assert read_landed(spark, f"{scratch}/archive").count() == 60
 
 
 def test_live_report_keeps_its_last_two_versions(spark, scratch):
@@ -187,4 +215,6 @@ def test_live_report_keeps_its_last_two_versions(spark, scratch):
     for batch_id in range(4):
         write(claims, batch_id)
     assert spark.read.parquet(latest_version(spark, f"{scratch}/report")).count() == 4
-    assert len(list(Path(f"{scratch}/report").glob("version=*"))) == 3
+    # Readers of the path see one report. The one before and that of another writer stay hidden.
+    assert spark.read.parquet(f"{scratch}/report").count() == 4
+    assert len(list(Path(f"{scratch}/report").glob("_old-*"))) == 2
