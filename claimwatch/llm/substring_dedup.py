@@ -9,8 +9,9 @@ Comparing every position with the whole corpus is avoided in two steps:
    by its digest.
 2. Runs that share an anchor but differ are cut out and gathered in shards by anchor. A
    suffix array of each shard, refined by doubling as Larsson and Sadakane do, shows which
-   strings are equal. An anchor with very many runs is spread over several shards, whose
-   first strings are then merged.
+   strings are equal. The runs of an anchor with very many are cut in two, the strings with
+   at least 42 bytes before the anchor and those with more after it, and spread by these
+   bytes. Equal strings have them in common, so they still meet in one shard.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ SHARD_BYTES = 1_000_000
 # Text whose hashes are held at once; they then fit into a processor's cache.
 SLICE_BYTES = 250_000
 
-SETTLED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("string", pa.binary())])
+# Every string has this many bytes before its anchor or more than this many after it.
+SIDE_BYTES = (STRING_BYTES - ANCHOR_BYTES) // 2
+
+SETTLED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -138,25 +142,20 @@ def _comparable(rows: list[dict]) -> list[dict]:
     """The runs that may have a string in common with another run of their anchor.
 
     Two runs with a common string agree on at least half of what it has around the anchor,
-    before or after it. Where an anchor has other shards, all its runs are needed.
+    before or after it.
     """
-    half = (STRING_BYTES - ANCHOR_BYTES) // 2
     sides = []
     for row in rows:
         before, after = row["before"], row["before"] + ANCHOR_BYTES
-        left, right = row["content"][max(before - half, 0):before], row["content"][after:after + half]
-        sides.append(((row["anchor"], left, 0) if len(left) == half else None,
-                      (row["anchor"], right, 1) if len(right) == half else None))
+        left, right = row["content"][max(before - SIDE_BYTES, 0):before], row["content"][after:after + SIDE_BYTES]
+        sides.append(((row["anchor"], left, 0) if len(left) == SIDE_BYTES else None,
+                      (row["anchor"], right, 1) if len(right) == SIDE_BYTES else None))
     seen = Counter(side for pair in sides for side in pair if side)
-    return [row for row, pair in zip(rows, sides, strict=True)
-            if row["shards"] > 1 or any(seen[side] > 1 for side in pair if side)]
+    return [row for row, pair in zip(rows, sides, strict=True) if any(seen[side] > 1 for side in pair if side)]
 
 
 def _settle(rows: list[dict]) -> pa.RecordBatch:
-    """The strings of one shard that repeat earlier ones, as byte ranges of their documents.
-
-    Of runs whose anchor has several shards, the other strings are returned with a digest.
-    """
+    """The strings of some shards that repeat earlier ones, as byte ranges of their documents."""
     rows = _comparable(rows)
     if not rows:
         return pa.RecordBatch.from_pylist([], SETTLED)
@@ -175,27 +174,35 @@ def _settle(rows: list[dict]) -> pa.RecordBatch:
     again = whole[~earliest]
     first = np.concatenate([[True], (np.diff(again) > 1) | (np.diff(owner[again]) > 0)])[:len(again)]
     last = again[np.append(np.flatnonzero(first)[1:], len(again)) - 1] if len(again) else again
-    shared = np.array([row["shards"] > 1 for row in rows])
-    open_ones = whole[earliest & shared[owner[whole]]]
-    digests = [hashlib.blake2b(text[i:i + STRING_BYTES].tobytes(), digest_size=16).digest() for i in open_ones]
-    begin = np.concatenate([again[first], open_ones])
-    end = np.concatenate([last, open_ones])
+    begin = again[first]
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[owner[begin]], pa.int64()), pa.array(place[begin], pa.int64()),
-         pa.array(place[end] + STRING_BYTES, pa.int64()),
-         pa.array([None] * first.sum() + digests, pa.binary())], schema=SETTLED)
+         pa.array(place[last] + STRING_BYTES, pa.int64())], schema=SETTLED)
 
 
 def _settle_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Handle the runs of a partition, sorted by anchor and shard, in blocks of whole shards."""
-    rows, held, shard = [], 0, None
+    """Handle the runs of a partition in blocks of whole shards.
+
+    They come sorted by shard, content and place. Of runs with equal content only the first is
+    held; the others repeat it as a whole. A run that comes twice is from a repeated row.
+    """
+    rows, held, last = [], 0, None
     for batch in batches:
+        repeated = []
         for row in batch.to_pylist():
-            if held > SHARD_BYTES and (row["anchor"], row["shard"]) != shard:
+            shard = row["anchor"], row["shard"]
+            if last and shard == (last["anchor"], last["shard"]):
+                if row["content"] == last["content"]:
+                    if (row["doc_id"], row["start"]) != (last["doc_id"], last["start"]):
+                        repeated.append({"doc_id": row["doc_id"], "start": row["start"],
+                                         "end": row["start"] + len(row["content"])})
+                    continue
+            elif held > SHARD_BYTES:
                 yield _settle(rows)
                 rows, held = [], 0
             rows.append(row)
-            held, shard = held + len(row["content"]), (row["anchor"], row["shard"])
+            held, last = held + len(row["content"]), row
+        yield pa.RecordBatch.from_pylist(repeated, SETTLED)
     if rows:
         yield _settle(rows)
 
@@ -212,25 +219,28 @@ def _removed_strings(texts: DataFrame, work: Workspace) -> DataFrame:
     copies = runs.join(copied, ["anchor", "digest"]).where("doc_id != first.doc_id or start != first.start").select(
         "doc_id", "start", (F.col("start") + F.col("strings") + STRING_BYTES - 1).alias("end"))
 
-    shards = F.ceil(F.col("kinds") / SHARD_RUNS)
     unsettled = work.save(kinds.join(several, "anchor").select(
-        "first.*", "anchor", shards.alias("shards"), F.pmod("digest", shards).alias("shard")), "unsettled")
+        "first.*", "anchor", F.ceil(F.col("kinds") / SHARD_RUNS).alias("shards")), "unsettled")
+    # A run as a whole, or its strings with enough bytes before the anchor and the others. Each
+    # part begins ``skip`` strings into the run; ``shared`` is where the bytes lie that spread it.
+    anchor, left = "run.start + run.before", f"greatest(least(run.strings, run.before - {SIDE_BYTES - 1}), 0)"
+    parts = F.expr(f"""if(run.shards = 1, array(struct(0 as skip, int(run.strings) as strings, 0L as shared)),
+        filter(array(struct(0 as skip, int({left}) as strings, {anchor} - {SIDE_BYTES} as shared),
+                     struct(int({left}) as skip, int(run.strings - {left}) as strings, {anchor} as shared)),
+               part -> part.strings > 0))""")
     by_document = unsettled.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "shards", "shard", "start", "strings", "before")).alias("runs"))
+        F.collect_list(F.struct("anchor", "shards", "start", "strings", "before")).alias("runs"))
     own = texts.join(bounded_broadcast(unsettled.select("doc_id").distinct()), "doc_id", "left_semi")
     cut = own.join(by_document, "doc_id").select(
         "doc_id", F.encode("text", "utf-8").alias("bytes"), F.explode("runs").alias("run")).select(
-        "doc_id", "run.anchor", "run.shards", "run.shard", "run.start", "run.before",
-        F.expr(f"substring(bytes, cast(run.start + 1 as int), cast(run.strings + {STRING_BYTES - 1} as int))")
-        .alias("content"))
-    settled = work.save(cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(
-        _settle_shards, "doc_id long, start long, end long, string binary"), "settled")
-
-    merged = settled.where("string is not null")
-    earliest = merged.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    again = merged.join(earliest, "string").where("doc_id != first.doc_id or start != first.start")
-    return copies.unionByName(settled.where("string is null").drop("string")).unionByName(
-        again.select("doc_id", "start", "end"))
+        "doc_id", "bytes", "run", F.explode(parts).alias("part")).select(
+        "doc_id", "run.anchor", F.expr(f"""if(run.shards = 1, 0L, pmod(xxhash64(
+            substring(bytes, int(part.shared + 1), {ANCHOR_BYTES + SIDE_BYTES})), run.shards))""").alias("shard"),
+        F.expr("run.start + part.skip").alias("start"), F.expr("run.before - part.skip").alias("before"),
+        F.expr(f"substring(bytes, int(run.start + part.skip + 1), part.strings + {STRING_BYTES - 1})").alias("content"))
+    settled = (cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "content", "doc_id", "start")
+               .mapInArrow(_settle_shards, "doc_id long, start long, end long"))
+    return copies.unionByName(work.save(settled, "settled"))
 
 
 def _kept(text: Column, cut: Column) -> Column:
@@ -261,8 +271,9 @@ def repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Columns: ``doc_id``, ``n_bytes`` of the UTF-8 text, ``n_removed`` (bytes inside a
     100-byte string that also starts earlier: in a document with a smaller id, or further up
     in the same one), ``n_spans`` (maximal removed runs) and ``kept_sha256`` (of the other
-    bytes). A null text is empty. Ids are taken to be unique, whole numbers; rows with a null
-    id are returned whole and compared with nothing. Other columns are ignored.
+    bytes). A null text is empty. Ids are whole numbers; rows of one id are taken for copies of
+    one document, treated alike and not compared with each other. Rows with a null id are
+    returned whole and compared with nothing. Other columns are ignored.
     """
     work = Workspace(documents.sparkSession, "substring-dedup")
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

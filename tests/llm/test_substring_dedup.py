@@ -43,6 +43,15 @@ def test_no_documents_and_null_ids(spark, documents):
     assert {row.n_removed for row in repeated_strings(rows).collect()} == {0}
 
 
+def test_one_copy_stays_when_a_document_occurs_twice(spark, made_up_text):
+    passage = made_up_text(50, 60)
+    texts = {i: made_up_text(i, 40) + " " + passage + " " + made_up_text(90 + i, 40) for i in (1, 2)}
+    rows = spark.createDataFrame([(1, texts[1]), (2, texts[2]), (1, texts[1])], "doc_id long, text string")
+    found = {(row.doc_id, row.n_removed) for row in repeated_strings(rows).collect()}
+    assert found == {(i, row[2]) for i, row in zip((1, 2), expected(texts.values()), strict=True)}
+    assert (1, 0) in found
+
+
 def test_equal_ranks_mean_equal_bytes():
     text = np.frombuffer(b"abracadabra" * 30 + b"abracadabrz" * 20, np.uint8)
     ranks = suffix_ranks(text, np.arange(len(text), 0, -1), depth=20)
