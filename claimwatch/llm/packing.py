@@ -14,6 +14,7 @@ bounded; when a new one is needed beyond it, the fullest is closed.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -33,10 +34,13 @@ END_OF_DOCUMENT = 0
 OPEN_SEQUENCES = 8192
 # Pieces packed together. Each group leaves at most a few sequences partly filled.
 GROUP_PIECES = 10_000
+# How the tokenizer cuts a lower-case word of printable ASCII characters before merging. These
+# words share most of their parts, so the parts are looked up; others go through the library.
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 # Words whose ids each worker remembers.
 REMEMBERED = 1_000_000
-# Text encoded at once.
-SLICE_BYTES = 4_000_000
+# Text whose words are looked up at once, and text whose ids are then put together at once.
+LOOKUP_BYTES, SLICE_BYTES = 32_000_000, 4_000_000
 
 
 class WordTokenizer:
@@ -53,6 +57,7 @@ class WordTokenizer:
     def _forget(self) -> None:
         # The number of each word seen, the ids of all words in that order, and where each begins.
         self.numbers: dict[str, int] = {}
+        self.part_ids: dict[str, list[int]] = {}
         self.ids, self.begins = array("I"), array("i", [0])
 
     def _number(self, words: list[str]) -> np.ndarray:
@@ -60,18 +65,32 @@ class WordTokenizer:
         if len(self.numbers) > REMEMBERED or len(self.ids) > 16 * REMEMBERED:
             self._forget()
         fresh = [word for word in words if word not in self.numbers]
-        for encoding in self.library.encode_batch_fast(fresh, add_special_tokens=False):
-            self.ids.extend(encoding.ids)
+        plain = [word.isascii() and word.isprintable() and "<|" not in word for word in fresh]
+        others = iter(self.library.encode_batch_fast(
+            [word for word, known in zip(fresh, plain, strict=True) if not known], add_special_tokens=False))
+        for word, known in zip(fresh, plain, strict=True):
+            if known:
+                for part in ASCII_PARTS(word.lower()):
+                    if part not in self.part_ids:
+                        self.part_ids[part] = [token.id for token in self.library.model.tokenize(part)]
+                    self.ids.extend(self.part_ids[part])
+            else:
+                self.ids.extend(next(others).ids)
             self.begins.append(len(self.ids))
         self.numbers.update(zip(fresh, range(len(self.numbers), len(self.begins)), strict=False))
         return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
 
-    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts one after another, each text followed by ``end``, and their counts."""
+    def numbered(self, texts: pa.Array) -> pa.ListArray:
+        """The numbers of each text's words."""
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         numbers = self._number(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        begins = np.array(self.begins)
+        ends = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(numbers))
+
+    def encode(self, words: pa.ListArray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts one after another, each text followed by ``end``, and their counts."""
+        numbers, begins = words.flatten().to_numpy(), np.array(self.begins)
         sizes, starts = (begins[1:] - begins[:-1])[numbers], begins[numbers]
         # The end of each text counts as one more word, which lies behind all others.
         ends = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
@@ -94,8 +113,8 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return _loaded[definition]
 
 
-def _pieces(texts: pa.Array, tokenizer: WordTokenizer, capacity: int, end: int) -> pa.Array:
-    ids, counts = tokenizer.encode(texts, end)
+def _pieces(words: pa.ListArray, tokenizer: WordTokenizer, capacity: int, end: int) -> pa.Array:
+    ids, counts = tokenizer.encode(words, end)
     pieces = -(-counts // capacity)
     owner = np.repeat(np.arange(len(counts)), pieces)
     offsets = np.concatenate([[0], np.cumsum(pieces)]).astype(np.int32)
@@ -111,8 +130,14 @@ def _token_pieces(text: Column, definition: str, capacity: int, end: int) -> Col
     @F.arrow_udf("array<struct<piece: int, start: long, ids: binary>>")
     def pieces(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(definition)
-        return pa.concat_arrays([_pieces(part, tokenizer, capacity, end) for part in slices(texts, SLICE_BYTES)]
-                                or [_pieces(texts, tokenizer, capacity, end)])
+        found = []
+        # Larger parts repeat more words; smaller ones need less memory for their ids.
+        for part in slices(texts, LOOKUP_BYTES):
+            words, at = tokenizer.numbered(part), 0
+            for some in slices(part, SLICE_BYTES):
+                found.append(_pieces(words.slice(at, len(some)), tokenizer, capacity, end))
+                at += len(some)
+        return pa.concat_arrays(found or [_pieces(tokenizer.numbered(texts), tokenizer, capacity, end)])
 
     return pieces(text)
 

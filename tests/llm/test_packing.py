@@ -35,7 +35,7 @@ def check_sequences(rows, capacity):
 
 
 def test_pieces_hold_the_library_ids_of_whole_texts(path, library, documents, made_up_text):
-    texts = ["One, two; it's 3rd", None, "", " \n\t", "<|endoftext|>x <|startoftext|>", "é é Σας 漢字　😀 a\u0085b",
+    texts = ["It'S O'VE ''s 'tis don'T 12ab3 <|EndOfText|> a<|endoftext|>b ~~~'re", "One, two; it's 3rd", None, "", " \n\t", "<|endoftext|>x <|startoftext|>", "é é Σας 漢字　😀 a\u0085b",
              "x" * 5_000, made_up_text(1, 3_000), "One, two; it's 3rd", "a\x00b \x1c c"]
     rows = packing.packed_documents(documents(texts), read_definition(path), capacity=100).collect()
     for number, text in enumerate(texts):
