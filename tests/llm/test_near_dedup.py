@@ -8,7 +8,7 @@ from claimwatch.llm.shingles import shingle_sets
 
 
 def shingles(text):
-    words = [w for w in (text or "").translate({c: 32 for c in range(9, 14)}).lower().split(" ") if w]
+    words = [w for w in (text or "").translate({c: 32 for c in range(9, 14)} | {c: c + 32 for c in range(65, 91)}).split(" ") if w]
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
@@ -32,7 +32,7 @@ def test_equals_brute_force(documents, made_up_text):
     chance = random.Random(5)
     originals = [made_up_text(seed, 150) for seed in range(8)]
     texts = [edited(text, chance, edits) for text in originals for edits in (2, 0, 1, 1, 2, 9, 0)]
-    texts += [None, "", " \n", "one two", "One\ttwo", "one", "a b c d e", "a b c d e f", made_up_text(77, 30_000)]
+    texts += [None, "", " \n", "one two", "One\ttwo", "one", "É é", "é é", "a b c d e", "a b c d e f", made_up_text(77, 30_000)]
     found = near_duplicates(documents(texts)).orderBy("doc_id").collect()
     assert [tuple(row) for row in found] == expected(texts)
 
