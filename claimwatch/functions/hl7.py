@@ -107,6 +107,11 @@ def brand(text: Column) -> Column:
     return _nonempty(F.regexp_extract(rxe2, _BRAND, 1))
 
 
+def doctor(text: Column) -> Column:
+    """PV1-7.1 of the first PV1, the attending doctor's id; null when empty."""
+    return _nonempty(component(field(first_segment(text, "PV1"), 7), 1))
+
+
 def parse_error(value: Column, patient: Column, drug_name: Column) -> Column:
     """The first problem that applies, or null for a usable message."""
     return (F.when(is_blank(value), F.lit("empty_message"))

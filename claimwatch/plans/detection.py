@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwatch.operators import duplicates, inject
 from claimwatch.operators import messages as ops_messages
 from claimwatch.operators.messages import parse_prescriptions
-from claimwatch.plans.messages import _PARSED_SQL, segments_sql, _first_segment_sql, _DRUG_SQL
+from claimwatch.plans.messages import _PARSED_SQL, segments_sql, first_segment_sql, _DRUG_SQL
 from claimwatch.plans.synonyms import ACCEPTED_SYNONYMS_SQL, SYNONYM_SETS_SQL
 from claimwatch.sources.tables import read_table
 
@@ -147,7 +147,7 @@ _FEED_REWRITE = r"^((?s).*?(?:^|[\r\n])[ \t]*\|RXE\|[^|\r\n]*\|[^|^\r\n]*\^)[A-Z
 ALIAS_REWRITTEN_MESSAGES_SQL = f"""
 WITH m AS (SELECT DISTINCT msg_id, value FROM hl7_archive),
 {segments_sql('m')},
-rxe AS ({_first_segment_sql('RXE')}),
+rxe AS ({first_segment_sql('RXE')}),
 d AS (SELECT m.msg_id, m.value, {_DRUG_SQL} AS drug FROM m LEFT JOIN rxe USING (msg_id)),
 s AS ({SYNONYM_SETS_SQL}),
 a AS (SELECT d.*, list_filter(s.synonyms, lambda x: x <> d.drug) AS alts

@@ -123,7 +123,7 @@ segs AS (SELECT msg_id, segment, row_number() OVER (PARTITION BY msg_id ORDER BY
          FROM joined WHERE segment <> '')"""
 
 
-def _first_segment_sql(seg_type: str) -> str:
+def first_segment_sql(seg_type: str) -> str:
     return (f"SELECT msg_id, arg_min(segment, seg_pos) AS seg FROM segs "
             f"WHERE left(segment, 3) = '{seg_type}' GROUP BY msg_id")
 
@@ -139,8 +139,8 @@ def parsed_sql(messages_sql: str) -> str:
     return f"""
 WITH m AS ({messages_sql}),
 {segments_sql('m')},
-pid AS ({_first_segment_sql('PID')}),
-rxe AS ({_first_segment_sql('RXE')}),
+pid AS ({first_segment_sql('PID')}),
+rxe AS ({first_segment_sql('RXE')}),
 p AS (SELECT m.*, {_PATIENT_SQL} AS patient_id, {_DRUG_SQL} AS drug, {_BRAND_SQL} AS brand
       FROM m LEFT JOIN pid USING (msg_id) LEFT JOIN rxe USING (msg_id))
 SELECT *, CASE WHEN value IS NULL OR regexp_full_match(value, '\\s*') THEN 'empty_message'

@@ -8,8 +8,9 @@ from claimwatch.operators import patients as ops
 from claimwatch.operators import treatment
 from claimwatch.operators.billing import match_claims
 from claimwatch.plans.detection import DUPLICATE_PRESCRIPTIONS_SQL, duplicate_prescriptions_job
-from claimwatch.session import work_path
+from claimwatch.plans.messages import PARSE_PRESCRIPTIONS_SQL, first_segment_sql, segments_sql
 from claimwatch.plans.synonyms import ACCEPTED_SYNONYMS_SQL
+from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table
 from claimwatch.sources.versions import write_version
 
@@ -43,6 +44,12 @@ def order_price_outliers_job(spark: SparkSession, base_dir: str, times: float =
                                     read_table(spark, base_dir, "drug_synonyms"), times)
 
 
+def doctor_shopping_job(spark: SparkSession, base_dir: str, within="30 days") -> DataFrame:
+    """Patients who got one drug, under any of its names, from several doctors within a period."""
+    return treatment.doctor_shopping(read_table(spark, base_dir, "hl7_archive"),
+                                     read_table(spark, base_dir, "drug_synonyms"), within)
+
+
 CLAIMS_ORDERS_RECONCILIATION_SQL = """
 WITH c AS (SELECT patient_id, count(*) AS n, coalesce(sum(amount), 0) AS total FROM claims GROUP BY patient_id),
      o AS (SELECT patient_id, count(*) AS n, coalesce(sum(amount::DOUBLE), 0) AS total
@@ -109,3 +116,20 @@ WITH a AS ({ACCEPTED_SYNONYMS_SQL}),
 SELECT order_id, patient_id, drug, o.drug_group, amount, usual_amount
 FROM o JOIN u USING (drug_group) WHERE usual_amount > 0 AND amount::DOUBLE > 10 * usual_amount
 """
+
+DOCTOR_SHOPPING_SQL = f"""
+WITH m AS (SELECT DISTINCT msg_id, value FROM hl7_archive),
+{segments_sql('m')},
+pv1 AS ({first_segment_sql('PV1')}),
+a AS ({ACCEPTED_SYNONYMS_SQL}),
+r AS (SELECT p.msg_id, event_ts, patient_id, drug_group, split_part(split_part(pv1.seg, '|', 8), '^', 1) AS doctor
+      FROM ({PARSE_PRESCRIPTIONS_SQL}) p JOIN pv1 ON p.msg_id = pv1.msg_id JOIN a ON p.drug = a.drug
+      WHERE error IS NULL AND event_ts IS NOT NULL AND doctor <> ''),
+t AS (SELECT s.patient_id, s.drug_group, s.event_ts AS period_start, count(DISTINCT doctor) AS doctors, count(*) AS messages
+      FROM (SELECT DISTINCT patient_id, drug_group, event_ts FROM r) s
+      JOIN r ON r.patient_id = s.patient_id AND r.drug_group = s.drug_group
+            AND r.event_ts BETWEEN s.event_ts AND s.event_ts + INTERVAL 720 HOUR
+      GROUP BY ALL)
+SELECT patient_id, drug_group, doctors, period_start, messages FROM t WHERE doctors > 1
+QUALIFY row_number() OVER (PARTITION BY patient_id, drug_group ORDER BY doctors DESC, period_start) = 1
+"""

@@ -1,8 +1,8 @@
 """Streaming jobs run over table folders.
 
 Files in a folder stand in for the live sources: ``hl7_topic.parquet`` for the order
-topic (broker record layout) and ``claims.parquet`` for rows appended to the claims
-table. Each job runs its stream until the available input is processed, with a
+topic (broker record layout), and ``claims.parquet`` and ``rx_orders.parquet`` for rows
+appended to these tables. Each job runs its stream until the available input is processed, with a
 checkpoint under the session's shared folder, and returns its sink read back.
 """
 
@@ -14,12 +14,13 @@ from claimwatch.plans.claims import SUSPICIOUS_CLAIMS_SQL
 from claimwatch.plans.detection import pairs_sql
 from claimwatch.plans.messages import TOPIC_MESSAGES_SQL, parsed_sql
 from claimwatch.plans.synonyms import ACCEPTED_SYNONYMS_SQL
-from claimwatch.schemas import CLAIMS, TOPIC_RECORDS
+from claimwatch.schemas import CLAIMS, RX_ORDERS, TOPIC_RECORDS
 from claimwatch.session import work_path
 from claimwatch.sources.tables import read_table, stream_source_path, stream_table
 from claimwatch.sources.topic import read_message_stream
 from claimwatch.sources.versions import latest_version
 from claimwatch.streaming import jobs
+from claimwatch.streaming.episodes import current_episodes, order_episodes_stream
 from claimwatch.streaming.sinks import read_landed
 
 
@@ -77,6 +78,16 @@ def suspicious_claims_stream_job(spark: SparkSession, base_dir: str,
     return spark.read.parquet(latest_version(spark, f"{out}/report"))
 
 
+def order_episodes_job(spark: SparkSession, base_dir: str, pause="30 days",
+                       out_dir: str | None = None) -> DataFrame:
+    """Each patient's spells of one drug, under any of its names, without a longer pause."""
+    out = out_dir or work_path(spark, "order-episodes")
+    jobs.run_to_end(order_episodes_stream(
+        stream_table(spark, base_dir, "rx_orders", RX_ORDERS), read_table(spark, base_dir, "drug_synonyms"),
+        f"{out}/checkpoint", out, pause, available_now=True))
+    return current_episodes(spark, out, pause)
+
+
 MESSAGE_STREAM_PREVIEW_SQL = """
 SELECT DISTINCT topic, "partition", "offset",
        CASE WHEN value IS NOT NULL AND try(decode(value)) IS NOT NULL THEN decode(value) END AS value
@@ -102,3 +113,15 @@ SUSPICIOUS_CLAIMS_STREAM_SQL = SUSPICIOUS_CLAIMS_SQL
 TOPIC_ARCHIVE_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM hl7_topic
 """
+
+ORDER_EPISODES_SQL = f"""
+WITH a AS ({ACCEPTED_SYNONYMS_SQL}),
+     o AS (SELECT DISTINCT order_id, ordered_at, patient_id, o.drug, drug_group FROM rx_orders o JOIN a ON o.drug = a.drug),
+     g AS (SELECT *, lag(ordered_at) OVER w + INTERVAL 720 HOUR >= ordered_at AS continues FROM o
+           WINDOW w AS (PARTITION BY patient_id, drug_group ORDER BY ordered_at, order_id)),
+     e AS (SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (
+                      PARTITION BY patient_id, drug_group ORDER BY ordered_at, order_id) AS episode FROM g)
+SELECT patient_id, drug_group, min(ordered_at) AS first_at, max(ordered_at) AS last_at, count(*) AS order_count,
+       list_sort(list(DISTINCT drug)) AS drugs
+FROM e GROUP BY patient_id, drug_group, episode
+"""

@@ -26,6 +26,7 @@ CASES = [
     (patients, "claims_orders_reconciliation"), (patients, "suspicious_patients"),
     (messages, "topic_offset_gaps"), (patients, "claim_order_matches"),
     (patients, "concurrent_prescriptions"), (patients, "order_price_outliers"), (claims, "report_changes"),
+    (patients, "doctor_shopping"), (streams, "order_episodes"),
     (feed, "publish_messages"), (feed, "claims_feed_fan_out"),
     (streams, "message_stream_preview"), (streams, "prescription_stream"),
     (streams, "duplicate_prescription_alerts"), (streams, "topic_archive"),
