@@ -107,6 +107,12 @@ def suspicious_claims(claims: DataFrame, k: float = 1.0) -> DataFrame:
     return claim_report(order_by_amount(flagged))
 
 
+def _repeated_ids(claims: DataFrame) -> DataFrame:
+    """The ids that more than one row has."""
+    return materialize(claims.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+                       .where(F.col("_rows") > 1).select("id"))
+
+
 def claim_violations(claims: DataFrame) -> DataFrame:
     """Add ``violation``: the first broken constraint, or null for a valid row.
 
@@ -123,9 +129,7 @@ def claim_violations(claims: DataFrame) -> DataFrame:
     one task.
     """
     keyed = claims.where(F.col("id").isNotNull())
-    repeated = materialize(keyed.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
-                           .where(F.col("_rows") > 1)
-                           .select("id", F.lit(True).alias("_repeated")))
+    repeated = _repeated_ids(claims).withColumn("_repeated", F.lit(True))
     labelled = (keyed.join(bounded_broadcast(repeated), "id", "left")
                 .unionByName(claims.where(F.col("id").isNull())
                              .withColumn("_repeated", F.lit(None).cast("boolean"))))
@@ -138,7 +142,8 @@ def claim_violations(claims: DataFrame) -> DataFrame:
 
 def valid_claims(claims: DataFrame) -> DataFrame:
     """Rows that break no constraint, with the four claim columns."""
-    return claim_violations(claims).where(F.col("violation").isNull()).select(*CLAIM_COLUMNS)
+    complete = claims.where("id is not null and patient_id is not null and amount is not null")
+    return complete.join(bounded_broadcast(_repeated_ids(claims)), "id", "left_anti").select(*CLAIM_COLUMNS)
 
 
 def quarantined_claims(claims: DataFrame) -> DataFrame:

@@ -109,3 +109,33 @@ def coverage_gaps(orders: DataFrame, synonyms: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("drug_group")).alias("_groups"))
     return gaps.join(bounded_broadcast(candidates, bound=synonyms), _loose(F.col("drug")) == F.col("_loose"), "left").select(
         "drug", "order_count", F.coalesce("_groups", F.array().cast("array<string>")).alias("candidate_groups"))
+
+
+def _shortened(name: Column, deletions: int) -> Column:
+    """All texts that ``name`` gives when up to ``deletions`` of its characters are left out."""
+    found = last = F.array(name)
+    for _ in range(deletions):
+        last = F.array_distinct(F.flatten(F.transform(last, lambda text: F.when(
+            F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), lambda at: F.concat(
+                F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text))))
+        ).otherwise(F.array().cast("array<string>")))))
+        found = F.array_union(found, last)
+    return found
+
+
+def misspelt_names(orders: DataFrame, synonyms: DataFrame, edits: int = 2) -> DataFrame:
+    """Accepted names that an ordered but unknown name may stand for.
+
+    Columns: ``drug, order_count, accepted_name, drug_group, edits``. One row for each accepted
+    name that is at most ``edits`` insertions, deletions or replacements of a character away.
+    Repeated rows of one order_id count once. Names that resemble no accepted one give no rows.
+
+    Two names so close become equal when up to ``edits`` characters of each are left out. The
+    join is therefore one on equal texts, of distinct names and not of orders, and only names
+    that meet there are compared.
+    """
+    unknown = coverage_gaps(orders, synonyms).select("drug", "order_count")
+    accepted = accepted_synonyms(synonyms).withColumnRenamed("drug", "accepted_name")
+    met = unknown.withColumn("short", F.explode(_shortened(F.col("drug"), edits))).join(
+        accepted.withColumn("short", F.explode(_shortened(F.col("accepted_name"), edits))), "short").drop("short").distinct()
+    return met.withColumn("edits", F.levenshtein("drug", "accepted_name")).where(F.col("edits") <= edits)

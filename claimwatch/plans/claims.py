@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.operators import claims as ops
 from claimwatch.schemas import CLAIM_REPORT, CLAIMS
-from claimwatch.session import work_path
+from claimwatch.session import materialize, work_path
 from claimwatch.sources.report import write_report
 from claimwatch.sources.tables import read_table
 from claimwatch.sources.versions import latest_version, write_version
@@ -62,15 +61,12 @@ def claim_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_claims_quarantine(claims: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write new versions of the clean claims and the quarantine (with its violation).
 
-    The labelled rows are computed once and kept for both writes; every input row
-    lands in exactly one output.
+    The labelled rows are computed once, into the shared checkpoint folder, for both
+    writes; every input row lands in exactly one output.
     """
-    labelled = ops.claim_violations(claims).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_version(labelled.where(F.col("violation").isNull()).select(*ops.CLAIM_COLUMNS), clean_path)
-        write_version(labelled.where(F.col("violation").isNotNull()), quarantine_path)
-    finally:
-        labelled.unpersist()
+    labelled = materialize(ops.claim_violations(claims))
+    write_version(labelled.where(F.col("violation").isNull()).select(*ops.CLAIM_COLUMNS), clean_path)
+    write_version(labelled.where(F.col("violation").isNotNull()), quarantine_path)
 
 
 def claims_quarantine_job(spark: SparkSession, base_dir: str,

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.operators import messages as ops
 from claimwatch.operators.offsets import offset_ranges
 from claimwatch.schemas import MESSAGES
-from claimwatch.session import work_path
+from claimwatch.session import materialize, work_path
 from claimwatch.sources.tables import read_table
 from claimwatch.sources.versions import latest_version, write_version
 
@@ -70,16 +69,13 @@ def load_prescriptions(messages: DataFrame, prescriptions_path: str,
     """Parse messages into the prescriptions table and quarantine the failures.
 
     Every run writes a new version of both outputs. A bad message never fails the job: it
-    lands in the quarantine with msg_id, event_ts, error and its raw value.
+    lands in the quarantine with msg_id, event_ts, error and its raw value, the only raw text
+    that is shuffled or kept.
     """
-    parsed = ops.merge_copies(ops.parsed(messages)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_version(parsed.where(F.col("error").isNull())
-                      .select("msg_id", "event_ts", "patient_id", "drug", "brand"), prescriptions_path)
-        write_version(parsed.where(F.col("error").isNotNull())
-                      .select("msg_id", "event_ts", "error", "value"), quarantine_path)
-    finally:
-        parsed.unpersist()
+    failed = F.col("error").isNotNull()
+    parsed = materialize(ops.merge_copies(ops.parsed(messages).withColumn("value", F.when(failed, F.col("value")))))
+    write_version(parsed.where(~failed).select("msg_id", "event_ts", "patient_id", "drug", "brand"), prescriptions_path)
+    write_version(parsed.where(failed).select("msg_id", "event_ts", "error", "value"), quarantine_path)
 
 
 def hl7_archive_prescriptions_job(spark: SparkSession, base_dir: str,

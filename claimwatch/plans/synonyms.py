@@ -47,6 +47,11 @@ def synonym_coverage_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.coverage_gaps(read_table(spark, base_dir, "rx_orders"), _synonyms(spark, base_dir))
 
 
+def misspelt_drug_names_job(spark: SparkSession, base_dir: str, edits: int = 2) -> DataFrame:
+    """Accepted names within a few edits of an ordered name that the synonym table lacks."""
+    return ops.misspelt_names(read_table(spark, base_dir, "rx_orders"), _synonyms(spark, base_dir), edits)
+
+
 def patient_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct patient id of the orders with its zero-padded text key."""
     return (read_table(spark, base_dir, "rx_orders").select("patient_id").distinct()
@@ -105,3 +110,11 @@ GROUP BY g.drug
 PATIENT_KEYS_SQL = """
 SELECT DISTINCT patient_id, printf('%07d', patient_id) AS patient_key FROM rx_orders
 """
+
+MISSPELT_DRUG_NAMES_SQL = f"""
+WITH a AS ({ACCEPTED_SYNONYMS_SQL}),
+     g AS (SELECT drug, count(DISTINCT order_id) AS order_count FROM rx_orders
+           WHERE drug IS NOT NULL AND drug NOT IN (SELECT drug FROM a) GROUP BY drug)
+SELECT g.drug, order_count, a.drug AS accepted_name, drug_group, levenshtein(g.drug, a.drug) AS edits
+FROM g, a WHERE levenshtein(g.drug, a.drug) <= 2
+"""

@@ -23,6 +23,7 @@ CASES = [
     (detection, "expensive_claim_recall"), (detection, "alias_rewritten_messages"),
     (detection, "inject_alias_duplicates"),
     (detection, "claim_refill_pairs"), (synonyms, "synonym_coverage_gaps"),
+    (synonyms, "misspelt_drug_names"),
     (patients, "claims_orders_reconciliation"), (patients, "suspicious_patients"),
     (messages, "topic_offset_gaps"), (patients, "claim_order_matches"),
     (patients, "concurrent_prescriptions"), (patients, "order_price_outliers"), (claims, "report_changes"),
