@@ -155,3 +155,30 @@ def merge_episodes(parts: DataFrame, pause="30 days") -> DataFrame:
     reached = F.max(F.unix_micros("last_at")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     begins = slices.withColumn("begins", F.coalesce(F.unix_micros("first_at") - reached > pause_us, F.lit(True)))
     return merged(begins.withColumn("episode", F.count_if("begins").over(in_time)), "episode")
+
+
+def weekly_patients(orders: DataFrame, synonyms: DataFrame, precision: int = 14) -> DataFrame:
+    """Sketches of who got a drug in a week: ``drug_group, week, patients``; ``week`` is a Monday in UTC.
+
+    A sketch holds at most ``2 ** precision`` small counters, however many patients it has seen,
+    and sketches of several weeks merge into that of all their patients, with none counted
+    twice. So the orders are read once, and any span of weeks is counted from this table.
+    """
+    week = F.floor((F.unix_seconds("ordered_at") + 3 * 86_400) / F.lit(7 * 86_400)).cast("int")
+    monday = F.date_add(F.lit("1969-12-29").cast("date"), 7 * week)
+    return with_drug_group(orders.where("patient_id is not null and ordered_at is not null"), synonyms).groupBy(
+        "drug_group", monday.alias("week")).agg(F.hll_sketch_agg("patient_id", precision).alias("patients"))
+
+
+def recent_patients(sketches: DataFrame, weeks: int = 4) -> DataFrame:
+    """Different patients of each drug per week, and in the ``weeks`` weeks that end with it.
+
+    Columns: ``drug_group, week, patients, recent_patients``, for weeks with an order. The counts
+    are estimates, with a standard error of about 1% by default.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))
+    spread = sketches.withColumn("later", later).withColumn("week", F.date_add("week", 7 * F.col("later")))
+    own = F.when(F.col("later") == 0, F.hll_sketch_estimate("patients"))
+    return spread.groupBy("drug_group", "week").agg(
+        F.max(own).alias("own"), F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("recent_patients")).where(
+        "own is not null").select("drug_group", "week", F.col("own").alias("patients"), "recent_patients")

@@ -50,6 +50,13 @@ def doctor_shopping_job(spark: SparkSession, base_dir: str, within="30 days") ->
                                      read_table(spark, base_dir, "drug_synonyms"), within)
 
 
+def weekly_patient_counts_job(spark: SparkSession, base_dir: str, weeks: int = 4, store: str | None = None) -> DataFrame:
+    """Store a sketch of each drug's patients per week, and count them by week and over several."""
+    sketches = treatment.weekly_patients(read_table(spark, base_dir, "rx_orders"), read_table(spark, base_dir, "drug_synonyms"))
+    stored = write_version(sketches, store or work_path(spark, "weekly-patients"))
+    return treatment.recent_patients(spark.read.schema(sketches.schema).parquet(stored), weeks)
+
+
 CLAIMS_ORDERS_RECONCILIATION_SQL = """
 WITH c AS (SELECT patient_id, count(*) AS n, coalesce(sum(amount), 0) AS total FROM claims GROUP BY patient_id),
      o AS (SELECT patient_id, count(*) AS n, coalesce(sum(amount::DOUBLE), 0) AS total

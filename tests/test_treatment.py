@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from claimwatch.operators.treatment import doctor_shopping
+from claimwatch.operators.treatment import doctor_shopping, recent_patients, weekly_patients
 from claimwatch.schemas import MESSAGES, RX_ORDERS
 from claimwatch.streaming import jobs
 from claimwatch.streaming.episodes import current_episodes, episode_sink, order_episodes_stream, summaries
@@ -93,3 +93,20 @@ def test_summaries_cover_each_batch_once():
     for done in range(70):
         covered = [n for last in summaries(done) for n in range(last & (last + 1), last + 1)]
         assert sorted(covered) == list(range(done)) and len(summaries(done)) == done.bit_count()
+
+
+def test_patients_of_several_weeks_are_counted_once(spark, synonyms):
+    """One drug has most orders; estimates of so few patients are all but exact."""
+    chance = random.Random(2)
+    orders = [(n, hours(chance.randrange(24 * 80)), chance.randrange(900), chance.choice(["Alpha", "Alpha", "Alfa", "Beta", "Both"]), 1.0)
+              for n in range(4_000)] + [(9_000, START - dt.timedelta(days=90), 5, "Beta", 1.0)]
+    found = recent_patients(weekly_patients(spark.createDataFrame(orders + orders[:500], RX_ORDERS), synonyms), 3).collect()
+    seen = {}
+    for _, at, patient, drug, _ in orders:
+        if drug in GROUPS:
+            seen.setdefault((GROUPS[drug], at.date() - dt.timedelta(days=at.weekday())), set()).add(patient)
+    assert {(r.drug_group, r.week) for r in found} == set(seen) and len(found) == len(seen)
+    for row in found:
+        recent = set().union(*[seen.get((row.drug_group, row.week - dt.timedelta(weeks=n)), set()) for n in range(3)])
+        assert row.patients == pytest.approx(len(seen[row.drug_group, row.week]), rel=0.03)
+        assert row.recent_patients == pytest.approx(len(recent), rel=0.03)
