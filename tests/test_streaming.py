@@ -164,9 +164,9 @@ def test_live_report_resumes_after_a_stop(spark, data_dir, scratch):
 
 @pytest.mark.parametrize("job", [streams.message_stream_preview_job, streams.prescription_stream_job,
                                  streams.topic_archive_job, streams.duplicate_prescription_alerts_job,
-                                 streams.suspicious_claims_stream_job])
+                                 streams.suspicious_claims_stream_job, streams.order_episodes_job])
 def test_empty_sources_give_empty_results(spark, data_dir, scratch, job):
-    for table in ("hl7_topic", "claims", "drug_synonyms"):
+    for table in ("hl7_topic", "claims", "rx_orders", "drug_synonyms"):
         spark.read.parquet(f"{data_dir}/odd/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
     assert job(spark, scratch).count() == 0
 
